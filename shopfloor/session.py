@@ -23,6 +23,7 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -63,11 +64,16 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/shopfloor/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once into the reliable checkpoint folder.
+def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Materialise ``df`` once as a Parquet table in the shared checkpoint
+    folder and continue from the written table.
 
     Used where a plan reads a nondeterministically partitioned frame twice
-    (range bounds are sampled), so both reads see the same rows.
+    (range bounds are sampled), so both reads see the same rows, and where a
+    long lineage should not be recomputed after an executor is lost.  The
+    frame is computed exactly once; the partition layout of the written files
+    is kept on read back only as data columns, never relied on.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_dir(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
