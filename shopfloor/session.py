@@ -8,6 +8,7 @@ temporary folder: a session without that setting is a configuration error.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # Single-machine session: its own disk is the only storage there is.
+        path = tempfile.mkdtemp(prefix="shopfloor-")
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
