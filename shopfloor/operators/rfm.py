@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.segments import SEGMENT_PLAYBOOK, SEGMENT_RULES, SEGMENT_TIERS, segment_expr
 from shopfloor.operators.ranking import metric_positions, wide_positions
+from shopfloor.session import cut_lineage
 
 MONEY = "decimal(28,2)"
 METRICS = ["recency", "frequency", "monetary"]
@@ -26,25 +27,31 @@ def buyer_state(known: DataFrame) -> DataFrame:
 
 
 def buyer_state_at_cutoffs(known: DataFrame, cutoffs: list) -> DataFrame:
-    """Buyer state as of each cut-off date, from one pass over the sales.
-
-    Each buyer's aggregate carries one conditional count, sum and max per
-    cut-off; the result has a ``cutoff`` column and only buyers with at least
-    one sale on or before it.
+    """Buyer state as of each cut-off date, without re-reading sales per cut-off.
+
+    Each sale is tagged with the first cut-off on or after its date and
+    aggregated per (buyer, cut-off); running totals over a buyer's own tagged
+    rows (a window per buyer, at most one row per cut-off) give the state at
+    every cut-off where it changed, and each state row is copied to the
+    following cut-offs until the buyer's next change.  Output: ``cutoff,
+    customer_id, last_purchase, frequency, monetary`` for buyers with a sale
+    on or before the cut-off.
     """
-    parts = []
-    for i, c in enumerate(cutoffs):
-        upto = F.col("sale_date") <= F.lit(c)
-        parts += [F.count_if(upto).alias(f"f{i}"),
-                  F.sum(F.when(upto, F.col("total_amount"))).cast(MONEY).alias(f"m{i}"),
-                  F.max(F.when(upto, F.col("sale_date"))).alias(f"l{i}")]
-    wide = known.groupBy("customer_id").agg(*parts)
-    states = F.array(*[F.struct(F.lit(c).alias("cutoff"), F.col(f"l{i}").alias("last_purchase"),
-                                F.col(f"f{i}").alias("frequency"), F.col(f"m{i}").alias("monetary"))
-                       for i, c in enumerate(cutoffs)])
-    return (wide.select("customer_id", F.inline(states))
-            .where(F.col("frequency") > 0)
-            .select("cutoff", "customer_id", "last_purchase", "frequency", "monetary"))
+    options = F.array(*[F.lit(c) for c in sorted(cutoffs)])
+    tagged = known.select("customer_id", "sale_date", "total_amount",
+                          F.element_at(F.filter(options, lambda c: c >= F.col("sale_date")), 1).alias("_cut"))
+    per = (tagged.where(F.col("_cut").isNotNull()).groupBy("customer_id", "_cut")
+           .agg(F.count(F.lit(1)).alias("_f"), F.sum("total_amount").alias("_m"), F.max("sale_date").alias("_l")))
+    w = Window.partitionBy("customer_id").orderBy("_cut")
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cumulative = per.select(
+        "customer_id", "_cut", F.lead("_cut").over(w).alias("_next"),
+        F.sum("_f").over(running).alias("frequency"),
+        F.sum("_m").over(running).cast(MONEY).alias("monetary"),
+        F.max("_l").over(running).alias("last_purchase"))
+    covered = F.filter(options, lambda c: (c >= F.col("_cut")) & (F.col("_next").isNull() | (c < F.col("_next"))))
+    return cumulative.select(F.explode(covered).alias("cutoff"), "customer_id", "last_purchase",
+                             "frequency", "monetary")
 
 
 def rfm_metrics(state: DataFrame, group_cols: list[str] = ()) -> DataFrame:
@@ -71,6 +78,7 @@ def _with_counts(metrics: DataFrame, group_cols: list[str]) -> DataFrame:
 def ranked_metrics(metrics: DataFrame, group_cols: list[str] = ()) -> DataFrame:
     """Metrics with exact positions ``<m>_k`` and tie ranks ``<m>_rank`` and buyer count ``_n``."""
     group_cols = list(group_cols)
+    metrics = cut_lineage(metrics, "rfm_metrics")
     pos = wide_positions(metric_positions(metrics, "customer_id", METRICS, group_cols),
                          "customer_id", METRICS, group_cols)
     return _with_counts(metrics.join(pos, [*group_cols, "customer_id"], "inner"), group_cols)

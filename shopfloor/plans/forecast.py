@@ -55,6 +55,13 @@ def sales_forecast(spark: SparkSession, root: str, days_ahead: int = 30, model:
     return forecast
 
 
+def quadratic_sales_forecast(spark: SparkSession, root: str, days_ahead: int = 30,
+                             confidence: int = 90) -> DataFrame:
+    """The forecast with the quadratic trend model (the band still uses sale days - 2
+    degrees of freedom)."""
+    return _forecast(spark, root, days_ahead, "quadratic", confidence)
+
+
 def forecast_total(spark: SparkSession, root: str) -> DataFrame:
     """Sum of the clipped 30-day predictions."""
     return FC.forecast_total(_forecast(spark, root))
