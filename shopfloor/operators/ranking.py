@@ -22,12 +22,12 @@ VALUE_TYPE = "decimal(38,2)"
 
 
 def metric_positions(df: DataFrame, id_col: str, metrics: list[str], group_cols: list[str] = (),
-                     partitions: int | None = None) -> DataFrame:
+                     partitions: int | None = None, ties: bool = True) -> DataFrame:
     """Long frame ``group..., id, metric, value, k, min_rank``.
 
     ``k`` is the 1-based position of the row when rows of the same group are
     ordered by (value, id); ``min_rank`` is the smallest ``k`` among rows of the
-    group with an equal value (ties share it).  Values are compared exactly
+    group with an equal value (ties share it; NULL unless ``ties``).  Values are compared exactly
     (cast to a wide decimal), so integers and money keep their order.
     """
     group_cols = list(group_cols)
@@ -51,8 +51,10 @@ def metric_positions(df: DataFrame, id_col: str, metrics: list[str], group_cols:
     positioned = (numbered.join(F.broadcast(offsets), ["_pid", *segment], "inner")
                   .select(*group_cols, id_col, "metric", "value",
                           (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).alias("k")))
-    ties = positioned.groupBy(*segment, "value").agg(F.min("k").alias("min_rank"))
-    return positioned.join(ties, [*segment, "value"], "inner")
+    if not ties:
+        return positioned.withColumn("min_rank", F.lit(None).cast("bigint"))
+    tied = positioned.groupBy(*segment, "value").agg(F.min("k").alias("min_rank"))
+    return positioned.join(tied, [*segment, "value"], "inner")
 
 
 def wide_positions(positions: DataFrame, id_col: str, metrics: list[str],

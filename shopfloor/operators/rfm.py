@@ -75,11 +75,12 @@ def _with_counts(metrics: DataFrame, group_cols: list[str]) -> DataFrame:
             else metrics.crossJoin(F.broadcast(n)))
 
 
-def ranked_metrics(metrics: DataFrame, group_cols: list[str] = ()) -> DataFrame:
-    """Metrics with exact positions ``<m>_k`` and tie ranks ``<m>_rank`` and buyer count ``_n``."""
+def ranked_metrics(metrics: DataFrame, group_cols: list[str] = (), ties: bool = True) -> DataFrame:
+    """Metrics with exact positions ``<m>_k``, tie ranks ``<m>_rank`` (when
+    ``ties``) and the group's buyer count ``_n``."""
     group_cols = list(group_cols)
     metrics = cut_lineage(metrics, "rfm_metrics")
-    pos = wide_positions(metric_positions(metrics, "customer_id", METRICS, group_cols),
+    pos = wide_positions(metric_positions(metrics, "customer_id", METRICS, group_cols, ties=ties),
                          "customer_id", METRICS, group_cols)
     return _with_counts(metrics.join(pos, [*group_cols, "customer_id"], "inner"), group_cols)
 
@@ -145,7 +146,11 @@ def segment_customers(metrics: DataFrame, customers: DataFrame, group_cols: list
                       rule: str = "auto") -> DataFrame:
     """Scored and segmented buyers with name, email, age and gender attached."""
     group_cols = list(group_cols)
-    scored = assign_segments(score(ranked_metrics(metrics, group_cols), rule, group_cols))
+    if rule == "auto" and not group_cols:
+        metrics = cut_lineage(metrics, "rfm_metrics")
+        rule = "quintile" if metrics.count() >= 5 else "small"
+    scored = assign_segments(score(ranked_metrics(metrics, group_cols, ties=rule != "quintile"),
+                                   rule, group_cols))
     people = customers.select("customer_id", "name", "email", "age", "gender")
     return (scored.join(people, "customer_id", "left")
             .select(*group_cols, "customer_id", "name", "email", "age", "gender", "recency",
@@ -162,9 +167,10 @@ def segment_stats(segmented: DataFrame, group_cols: list[str] = ()) -> DataFrame
         F.bround(F.avg(F.col("monetary").cast("double")), 2).alias("avg_monetary"),
         F.bround(F.sum("monetary").cast("double"), 2).alias("total_revenue"),
         F.bround(F.avg("age"), 2).alias("avg_age"))
-    share = Window.partitionBy(*group_cols)
-    return stats.withColumn(
-        "percentage", F.bround(F.col("count") / F.sum("count").over(share) * 100.0, 1))
+    buyers = segmented.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_buyers"))
+    joined = (stats.join(F.broadcast(buyers), group_cols, "inner") if group_cols
+              else stats.crossJoin(F.broadcast(buyers)))
+    return joined.withColumn("percentage", F.bround(F.col("count") / F.col("_buyers") * 100.0, 1)).drop("_buyers")
 
 
 def portfolio_overview(segmented: DataFrame, stats: DataFrame) -> DataFrame:

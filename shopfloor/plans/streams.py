@@ -14,7 +14,7 @@ from shopfloor.streaming import revenue as RV
 from shopfloor.streaming.sources import latest_rows, table_stream, write_batches
 
 
-def run_ledger(spark: SparkSession, root: str, work: str | None = None, files_per_batch: int | None = None,
+def _run_ledger(spark: SparkSession, root: str, work: str | None = None, files_per_batch: int | None = None,
                pattern: str | None = None) -> DataFrame:
     """Run the stock ledger stream over ``sale_requests`` and return its emitted rows."""
     t = Tables(spark, root)
@@ -28,13 +28,13 @@ def run_ledger(spark: SparkSession, root: str, work: str | None = None, files_pe
 
 def stream_stock_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Per product: accepted and rejected requests, accepted units and the balance."""
-    return L.ledger_totals(run_ledger(spark, root)).select(
+    return L.ledger_totals(_run_ledger(spark, root)).select(
         "product_id", "accepted_requests", "accepted_units", "rejected_requests", "stock")
 
 
 def stream_low_stock_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Products whose balance first fell to ten units or fewer through an accepted request."""
-    return (L.ledger_totals(run_ledger(spark, root)).where(F.col("alert_seq").isNotNull())
+    return (L.ledger_totals(_run_ledger(spark, root)).where(F.col("alert_seq").isNotNull())
             .select("product_id", "alert_seq", "stock_after"))
 
 
