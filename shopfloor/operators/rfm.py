@@ -85,6 +85,15 @@ def ranked_metrics(metrics: DataFrame, group_cols: list[str] = (), ties: bool =
     return _with_counts(metrics.join(pos, [*group_cols, "customer_id"], "inner"), group_cols)
 
 
+def _small_group_ranks(ranked: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Tie ranks for groups of fewer than five buyers only (the rule that uses
+    them); those groups hold at most four rows, so a window per group is cheap."""
+    small = ranked.where(F.col("_n") < 5)
+    for m in METRICS:
+        small = small.withColumn(f"{m}_rank", F.rank().over(Window.partitionBy(*group_cols).orderBy(m)))
+    return ranked.where(F.col("_n") >= 5).unionByName(small)
+
+
 def quintile_scores(ranked: DataFrame) -> dict:
     """b = max(1, ceil(5 (k - 1) / (n - 1))) in integer arithmetic; R = 6 - b."""
     n = F.col("_n")
@@ -149,8 +158,11 @@ def segment_customers(metrics: DataFrame, customers: DataFrame, group_cols: list
     if rule == "auto" and not group_cols:
         metrics = cut_lineage(metrics, "rfm_metrics")
         rule = "quintile" if metrics.count() >= 5 else "small"
-    scored = assign_segments(score(ranked_metrics(metrics, group_cols, ties=rule != "quintile"),
-                                   rule, group_cols))
+    if rule == "auto":
+        ranked = _small_group_ranks(ranked_metrics(metrics, group_cols, ties=False), group_cols)
+    else:
+        ranked = ranked_metrics(metrics, group_cols, ties=rule != "quintile")
+    scored = assign_segments(score(ranked, rule, group_cols))
     people = customers.select("customer_id", "name", "email", "age", "gender")
     return (scored.join(people, "customer_id", "left")
             .select(*group_cols, "customer_id", "name", "email", "age", "gender", "recency",

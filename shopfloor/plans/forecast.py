@@ -197,3 +197,50 @@ SELECT sale_date AS date, 'actual' AS kind, CAST(total_amount AS DOUBLE) AS valu
        NULL::DOUBLE AS upper_bound FROM series
 UNION ALL SELECT date, 'forecast', predicted_sales, lower_bound, upper_bound FROM fc"""
 CATEGORY_FORECAST_SQL = f"WITH {forecast_sql('category')} SELECT * FROM fc"
+
+_QUAD = """
+c AS (SELECT x, y, sale_date, x - avg(x) OVER () AS u, avg(x) OVER () AS m FROM xy),
+mo AS (SELECT max(m) AS m, covar_pop(u, u) AS suu, covar_pop(u, u * u) AS suw, covar_pop(u * u, u * u) AS sww,
+              covar_pop(u, y) AS suy, covar_pop(u * u, y) AS swy, avg(y) AS my, avg(u * u) AS mw FROM c),
+sol AS (SELECT m, (suy * sww - swy * suw) / (suu * sww - suw * suw) AS b_,
+               (swy * suu - suy * suw) / (suu * sww - suw * suw) AS c_, my, mw FROM mo),
+qfit AS (SELECT (my - c_ * mw) - b_ * m + c_ * m * m AS a, b_ - 2 * c_ * m AS b, c_ AS c FROM sol)
+"""
+
+FIT_METRICS_SQL = f"""WITH {_FC}, {_QUAD.strip()},
+e AS (SELECT 'linear' AS model, y, y - (intercept + slope * x) AS e FROM xy, fit
+      UNION ALL SELECT 'quadratic', y, y - (a + b * x + c * x * x) FROM xy, qfit)
+SELECT model, avg(abs(e)) AS mae,
+       CASE WHEN sum((y - my) * (y - my)) = 0 THEN 1.0 ELSE 1 - sum(e * e) / sum((y - my) * (y - my)) END AS r2,
+       stddev_pop(e) AS residual_std, count(*) AS points
+FROM (SELECT *, avg(y) OVER (PARTITION BY model) AS my FROM e) GROUP BY model"""
+
+QUADRATIC_SALES_FORECAST_SQL = f"""WITH {_FC}, {_QUAD.strip()},
+qres AS (SELECT stddev_pop(y - (a + b * x + c * x * x)) AS s, count(*) AS n, max(sale_date) AS last_date,
+                max(x) AS last_x FROM xy, qfit),
+qpar AS (SELECT *, s * {_t95('(n - 2)')} AS margin FROM qres, qfit WHERE n >= 7),
+qraw AS (SELECT CAST(last_date + CAST(d AS INT) AS DATE) AS date,
+                a + b * (last_x + d) + c * (last_x + d) * (last_x + d) AS yhat, margin
+         FROM qpar CROSS JOIN range(1, 31) r(d))
+SELECT date, greatest(yhat, 0) AS predicted_sales, greatest(yhat - margin, 0) AS lower_bound,
+       yhat + margin AS upper_bound FROM qraw"""
+
+
+def _backtest_sql() -> str:
+    cuts = month_ends(dt.date(2024, 6, 1), dt.date(2024, 11, 30))
+    values = ", ".join(f"(DATE '{c.isoformat()}')" for c in cuts)
+    return f"""WITH {_FC},
+cuts(cutoff) AS (VALUES {values}),
+cs AS (SELECT cutoff, sale_date, x, y FROM xy JOIN cuts ON xy.sale_date <= cuts.cutoff),
+cf AS (SELECT cutoff, regr_intercept(y, x) AS i, regr_slope(y, x) AS sl, count(*) AS n, max(sale_date) AS last_date,
+              max(x) AS last_x FROM cs GROUP BY cutoff),
+cr AS (SELECT cs.cutoff, stddev_pop(y - (i + sl * x)) AS s FROM cs JOIN cf USING (cutoff) GROUP BY cs.cutoff),
+cp AS (SELECT cf.*, cr.s FROM cf JOIN cr USING (cutoff) WHERE n >= 7),
+pred AS (SELECT cutoff, CAST(last_date + CAST(d AS INT) AS DATE) AS date, greatest(i + sl * (last_x + d), 0) AS p
+         FROM cp CROSS JOIN range(1, 31) r(d)),
+cmp AS (SELECT pred.cutoff, pred.p - xy.y AS diff FROM pred JOIN xy ON xy.sale_date = pred.date)
+SELECT cuts.cutoff, count(cmp.diff) AS days_compared, avg(abs(cmp.diff)) AS mae, avg(cmp.diff) AS bias
+FROM cuts LEFT JOIN cmp USING (cutoff) GROUP BY cuts.cutoff"""
+
+
+FORECAST_BACKTEST_SQL = _backtest_sql()

@@ -171,3 +171,32 @@ WITH dup AS (
 SELECT d.product_id, CAST(sum(d.quantity) AS BIGINT) AS restored_units, CAST(p.stock + sum(d.quantity) AS BIGINT) AS stock
 FROM dup d JOIN products p USING (product_id) GROUP BY d.product_id, p.stock
 """
+
+POST_SALE_REQUESTS_SQL = f"""WITH RECURSIVE {_VALID_REQUESTS.strip()},
+rs AS (SELECT seq, list_filter([
+    CASE WHEN product_id IS NULL THEN 'product is required' END,
+    CASE WHEN customer_id IS NULL THEN 'customer is required' END,
+    CASE WHEN quantity IS NULL THEN 'quantity is required' END,
+    CASE WHEN sale_date IS NULL THEN 'sale date is required' END,
+    CASE WHEN quantity < 1 THEN 'quantity must be at least 1' END,
+    CASE WHEN product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM products)
+         THEN 'unknown product' END,
+    CASE WHEN customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM customers)
+         THEN 'unknown customer' END], lambda x: x IS NOT NULL) AS r FROM req),
+v AS (SELECT seq, product_id, quantity, row_number() OVER (PARTITION BY product_id ORDER BY seq) AS i
+      FROM chk WHERE valid),
+walk AS (
+  SELECT v.product_id, v.i, v.seq, p.stock >= v.quantity AS accepted, p.stock AS available,
+         CASE WHEN p.stock >= v.quantity THEN p.stock - v.quantity ELSE p.stock END AS left_after
+  FROM v JOIN products p USING (product_id) WHERE v.i = 1
+  UNION ALL
+  SELECT v.product_id, v.i, v.seq, w.left_after >= v.quantity, w.left_after,
+         CASE WHEN w.left_after >= v.quantity THEN w.left_after - v.quantity ELSE w.left_after END
+  FROM walk w JOIN v ON v.product_id = w.product_id AND v.i = w.i + 1)
+SELECT rs.seq, CASE WHEN w.accepted THEN 'accepted' ELSE 'rejected' END AS status,
+       CASE WHEN len(rs.r) > 0 THEN array_to_string(rs.r, '; ') WHEN w.accepted THEN 'admitted from stock'
+            ELSE 'only ' || w.available || ' units in stock' END AS reason,
+       CASE WHEN w.seq IS NOT NULL THEN p.price END AS unit_price,
+       CASE WHEN w.seq IS NOT NULL THEN CAST(p.price * c.quantity AS DECIMAL(18,2)) END AS total_amount,
+       w.available AS stock_before
+FROM rs JOIN chk c USING (seq) LEFT JOIN walk w USING (seq) LEFT JOIN products p ON p.product_id = w.product_id"""

@@ -256,3 +256,50 @@ FROM seg_b b LEFT JOIN seg_a a USING (customer_id) GROUP BY 1, 2"""
 
 
 SEGMENT_MIGRATION_SQL = _migration_sql()
+
+
+def _renamed_segmentation(cutoff: str, suffix: str) -> str:
+    body = segmentation_sql(cutoff)
+    for name in ("known", "st", "m", "rk", "sc", "seg"):
+        body = body.replace(f"{name} AS (", f"{name}_{suffix} AS (")
+        body = body.replace(f"FROM {name}\n", f"FROM {name}_{suffix}\n")
+        body = body.replace(f"FROM {name})", f"FROM {name}_{suffix})")
+        body = body.replace(f"FROM {name} ", f"FROM {name}_{suffix} ")
+    return body
+
+
+def _monthly_history_sql() -> str:
+    ends = month_ends(dt.date(2022, 1, 1), dt.date(2024, 12, 31))
+    ctes = ", ".join(_renamed_segmentation(e.isoformat(), f"c{i}") for i, e in enumerate(ends))
+    unions = "\nUNION ALL ".join(
+        f"SELECT DATE '{e.isoformat()}' AS month_end, segment, count(*) AS customers, "
+        f"CAST(sum(monetary) AS DECIMAL(28,2)) AS revenue FROM seg_c{i} GROUP BY segment"
+        for i, e in enumerate(ends))
+    return f"WITH {ctes}\n{unions}"
+
+
+MONTHLY_SEGMENT_HISTORY_SQL = _monthly_history_sql()
+
+FORMAT_SEGMENT_STATS_SQL = f"""WITH {_SEG}, {_STATS},
+p AS (SELECT *, round_even(count * 100.0 / sum(count) OVER (), 1) AS percentage FROM stats)
+SELECT segment, '$' || format('{{:,.2f}}', round_even(avg_monetary, 2)) AS avg_monetary,
+       '$' || format('{{:,.2f}}', round_even(total_revenue, 2)) AS total_revenue,
+       format('{{:.1f}}', round_even(avg_recency, 1)) || ' days' AS avg_recency,
+       format('{{:.1f}}', round_even(avg_frequency, 1)) || ' purchases' AS avg_frequency,
+       format('{{:.1f}}', round_even(percentage, 1)) || '%' AS percentage
+FROM p"""
+
+
+def _playbook_values() -> str:
+    from shopfloor.functions.segments import SEGMENT_PLAYBOOK
+
+    def q(text):
+        return "'" + text.replace("'", "''") + "'"
+    return ", ".join(f"({q(s)}, {q(st)}, [{', '.join(q(a) for a in acts)}], {q(msg)})"
+                     for s, st, acts, msg in SEGMENT_PLAYBOOK)
+
+
+SEGMENT_PLAYBOOK_SQL = f"""WITH {_SEG},
+book(segment, strategy, actions, message) AS (VALUES {_playbook_values()})
+SELECT b.segment, count(*) AS customer_count, b.strategy, b.actions, b.message
+FROM seg JOIN book b USING (segment) GROUP BY b.segment, b.strategy, b.actions, b.message"""
