@@ -180,3 +180,17 @@ def history_and_forecast(series: DataFrame, forecast: DataFrame) -> DataFrame:
     predicted = forecast.select("date", F.lit("forecast").alias("kind"),
                                 F.col("predicted_sales").alias("value"), "lower_bound", "upper_bound")
     return actual.unionByName(predicted)
+
+
+def forecast_horizon(series: DataFrame, fit: DataFrame, days_ahead: int, model: str = "linear",
+                     group_cols: list[str] = ()) -> DataFrame:
+    """Raw predictions for each calendar day after the last sale date."""
+    group_cols = list(group_cols)
+    span = series.groupBy(*group_cols).agg(F.max("sale_date").alias("_last"),
+                                           F.max("days_since_start").alias("_last_x"))
+    params = span.join(fit, group_cols, "inner") if group_cols else span.crossJoin(fit)
+    days = params.select("*", F.explode(F.sequence(F.lit(1), F.lit(days_ahead))).alias("_d"))
+    x = (F.col("_last_x") + F.col("_d")).cast("double")
+    yhat = (F.col("intercept") + F.col("slope") * x if model == "linear"
+            else F.col("a") + F.col("b") * x + F.col("c") * x * x)
+    return days.select(*group_cols, F.date_add("_last", F.col("_d")).alias("date"), yhat.alias("yhat"))

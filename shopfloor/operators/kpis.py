@@ -124,3 +124,8 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def total_customers(customers: DataFrame) -> DataFrame:
+    """One row: all customers, buyers or not."""
+    return customers.agg(F.count(F.lit(1)).alias("total_customers"))

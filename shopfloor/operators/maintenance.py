@@ -197,3 +197,42 @@ def post_sales(sales: DataFrame, products: DataFrame, admitted: DataFrame, reque
     new_products = (products.join(used, "product_id", "left")
                     .withColumn("stock", F.col("stock") - F.coalesce("_used", F.lit(0))).drop("_used"))
     return new_rows, new_products
+
+
+def _as_changes(rows: DataFrame, op: str, id_col: str, fields: list[str]) -> DataFrame:
+    ident = F.col(id_col) if id_col in rows.columns else F.lit(None).cast("bigint")
+    return rows.select("seq", F.lit(op).alias("op"), ident.alias(id_col),
+                       *[(F.col(f) if f in rows.columns else F.lit(None)).alias(f) for f in fields])
+
+
+def insert_products(products: DataFrame, new: DataFrame) -> DataFrame:
+    """Append valid new products (``seq`` plus the five editable columns) with
+    fresh ids; duplicate names are allowed."""
+    return apply_product_changes(products, _as_changes(new, "insert", "product_id", PRODUCT_FIELDS))[0]
+
+
+def update_products(products: DataFrame, changes: DataFrame) -> DataFrame:
+    """Replace the five editable columns by id, last valid change by ``seq``
+    winning; an unknown id does nothing (not an upsert)."""
+    return apply_product_changes(products, _as_changes(changes, "update", "product_id", PRODUCT_FIELDS))[0]
+
+
+def delete_products(products: DataFrame, ids: DataFrame) -> DataFrame:
+    """Delete products by id; their sales are left untouched."""
+    return products.join(ids.select("product_id").distinct(), "product_id", "left_anti")
+
+
+def insert_customers(customers: DataFrame, new: DataFrame) -> DataFrame:
+    """Append valid new customers; an email already held, or used by an
+    earlier row of the same batch, is rejected (the first use wins)."""
+    return apply_customer_edits(customers, _as_changes(new, "insert", "customer_id", CUSTOMER_FIELDS))[0]
+
+
+def update_customers(customers: DataFrame, changes: DataFrame) -> DataFrame:
+    """Replace the six editable columns by id; an email held by another customer is rejected."""
+    return apply_customer_edits(customers, _as_changes(changes, "update", "customer_id", CUSTOMER_FIELDS))[0]
+
+
+def delete_customers(customers: DataFrame, ids: DataFrame) -> DataFrame:
+    """Delete customers by id; their sales are left untouched."""
+    return customers.join(ids.select("customer_id").distinct(), "customer_id", "left_anti")

@@ -260,3 +260,27 @@ def rfm_histograms(metrics: DataFrame, bins: dict | None = None) -> DataFrame:
     long = metrics.select(F.inline(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("v")) for m in METRICS])))
     return equal_width_histogram(long, "v", bins, count_name="buyers", group="metric")
+
+
+def rfm_with_customers(metrics: DataFrame, customers: DataFrame) -> DataFrame:
+    """Metrics with name, email, age and gender; customers without sales do not appear."""
+    return metrics.join(customers.select("customer_id", "name", "email", "age", "gender"), "customer_id", "left")
+
+
+def rfm_code(scored: DataFrame) -> DataFrame:
+    """Add ``rfm_score``, the digits R, F and M as one string."""
+    return scored.withColumn("rfm_score", F.concat(F.col("r_score").cast("string"),
+                                                   F.col("f_score").cast("string"),
+                                                   F.col("m_score").cast("string")))
+
+
+def segment_share(stats: DataFrame) -> DataFrame:
+    """Each segment's share of buyers in percent, to one place (half to even)."""
+    total = stats.agg(F.sum("count").alias("_all"))
+    return stats.crossJoin(F.broadcast(total)).withColumn(
+        "percentage", F.bround(F.col("count") / F.col("_all") * 100.0, 1)).drop("_all")
+
+
+def top_revenue_segment(stats: DataFrame) -> DataFrame:
+    """The segment with the most revenue; ties go to the first name alphabetically."""
+    return stats.orderBy(F.desc("total_revenue"), "segment").limit(1).select("segment", "total_revenue")

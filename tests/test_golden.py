@@ -223,3 +223,28 @@ def test_session_expiring_exactly_now(spark):
     roles = spark.createDataFrame([(1,)], "role_id bigint")
     got = {r.session_id: (r.valid, r.purgeable) for r in session_status(sessions, users, roles, now).collect()}
     assert got == {1: (False, False), 2: (True, False)}
+
+
+def test_single_row_style_edits(spark, demo):
+    from shopfloor.operators import maintenance as M
+    products, customers, _ = demo
+    new = spark.createDataFrame([(1, "Lamp", "Home", Decimal("9.99"), 3, None),
+                                 (2, "", "Home", Decimal("9.99"), 3, None)],
+                                "seq bigint, name string, category string, price decimal(18,2), stock bigint, "
+                                "description string")
+    grown = M.insert_products(products, new)
+    assert grown.count() == 6 and grown.where("product_id = 6 AND name = 'Lamp'").count() == 1
+    upd = spark.createDataFrame([(3, 2, "Phone", "Electronics", Decimal("5.00"), 1, None),
+                                 (4, 99, "Ghost", "X", Decimal("5.00"), 1, None)],
+                                "seq bigint, product_id bigint, name string, category string, "
+                                "price decimal(18,2), stock bigint, description string")
+    changed = {r.product_id: r.name for r in M.update_products(products, upd).collect()}
+    assert changed[2] == "Phone" and 99 not in changed
+    ids = spark.createDataFrame([(1,), (1,)], "product_id bigint")
+    assert M.delete_products(products, ids).count() == 4
+    # Made-up customer rows: an email already held, then a new email used twice.
+    people = spark.createDataFrame([(1, "A", "p1@example.test"), (2, "B", "fresh@example.test"),
+                                    (3, "C", "fresh@example.test")], "seq bigint, name string, email string")
+    added = M.insert_customers(customers, people)
+    assert added.where("email = 'fresh@example.test'").count() == 1 and added.count() == 9
+    assert added.where("email = 'fresh@example.test'").first().name == "B"
