@@ -18,7 +18,17 @@ from pyspark.sql import functions as F
 
 from shopfloor.session import cut_lineage
 
-VALUE_TYPE = "decimal(38,2)"
+from pyspark.sql.types import DecimalType, IntegralType
+
+
+def _exact_key(df: DataFrame, metric: str):
+    """An exactly ordered ``bigint`` key for one integral or decimal metric:
+    integers as they are, decimals as their unscaled value (cents for money).
+    Long keys keep the sort and the tie grouping on Spark's fast path."""
+    dtype = df.schema[metric].dataType
+    if isinstance(dtype, DecimalType):
+        return (F.col(metric) * F.lit(10 ** dtype.scale)).cast("bigint")
+    return F.col(metric).cast("bigint")
 
 
 def metric_positions(df: DataFrame, id_col: str, metrics: list[str], group_cols: list[str] = (),
@@ -27,15 +37,17 @@ def metric_positions(df: DataFrame, id_col: str, metrics: list[str], group_cols:
 
     ``k`` is the 1-based position of the row when rows of the same group are
     ordered by (value, id); ``min_rank`` is the smallest ``k`` among rows of the
-    group with an equal value (ties share it; NULL unless ``ties``).  Values are compared exactly
-    (cast to a wide decimal), so integers and money keep their order.
+    group with an equal value (ties share it; NULL unless ``ties``).  Values are compared exactly:
+    integers and decimals become their unscaled ``bigint`` (ANSI mode raises
+    rather than wrap on overflow); other types fall back to double.
     """
     group_cols = list(group_cols)
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast(VALUE_TYPE).alias("value"))
-                      for m in metrics])
+    exact = all(isinstance(df.schema[m].dataType, (DecimalType, IntegralType)) for m in metrics)
+    keys = [_exact_key(df, m) if exact else F.col(m).cast("double") for m in metrics]
+    pairs = F.array(*[F.struct(F.lit(m).alias("metric"), key.alias("value")) for m, key in zip(metrics, keys)])
     long = (df.select(*group_cols, id_col, F.inline(pairs)))
     order = [*group_cols, "metric", "value", id_col]
     numbered = (long.repartitionByRange(partitions, *order).sortWithinPartitions(*order)

@@ -37,19 +37,23 @@ def buyer_state_at_cutoffs(known: DataFrame, cutoffs: list) -> DataFrame:
     customer_id, last_purchase, frequency, monetary`` for buyers with a sale
     on or before the cut-off.
     """
-    options = F.array(*[F.lit(c) for c in sorted(cutoffs)])
-    tagged = known.select("customer_id", "sale_date", "total_amount",
-                          F.element_at(F.filter(options, lambda c: c >= F.col("sale_date")), 1).alias("_cut"))
-    per = (tagged.where(F.col("_cut").isNotNull()).groupBy("customer_id", "_cut")
+    ordered = sorted(cutoffs)
+    options = F.array(*[F.lit(c) for c in ordered])
+    index = None
+    for i, c in enumerate(ordered, start=1):
+        hit = F.col("sale_date") <= F.lit(c)
+        index = F.when(hit, F.lit(i)) if index is None else index.when(hit, F.lit(i))
+    tagged = known.select("customer_id", "sale_date", "total_amount", index.alias("_ci"))
+    per = (tagged.where(F.col("_ci").isNotNull()).groupBy("customer_id", "_ci")
            .agg(F.count(F.lit(1)).alias("_f"), F.sum("total_amount").alias("_m"), F.max("sale_date").alias("_l")))
-    w = Window.partitionBy("customer_id").orderBy("_cut")
+    w = Window.partitionBy("customer_id").orderBy("_ci")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cumulative = per.select(
-        "customer_id", "_cut", F.lead("_cut").over(w).alias("_next"),
+        "customer_id", "_ci", F.coalesce(F.lead("_ci").over(w), F.lit(len(ordered) + 1)).alias("_next"),
         F.sum("_f").over(running).alias("frequency"),
         F.sum("_m").over(running).cast(MONEY).alias("monetary"),
         F.max("_l").over(running).alias("last_purchase"))
-    covered = F.filter(options, lambda c: (c >= F.col("_cut")) & (F.col("_next").isNull() | (c < F.col("_next"))))
+    covered = F.slice(options, F.col("_ci"), F.col("_next") - F.col("_ci"))
     return cumulative.select(F.explode(covered).alias("cutoff"), "customer_id", "last_purchase",
                              "frequency", "monetary")
 
@@ -75,11 +79,14 @@ def _with_counts(metrics: DataFrame, group_cols: list[str]) -> DataFrame:
             else metrics.crossJoin(F.broadcast(n)))
 
 
-def ranked_metrics(metrics: DataFrame, group_cols: list[str] = (), ties: bool = True) -> DataFrame:
+def ranked_metrics(metrics: DataFrame, group_cols: list[str] = (), ties: bool = True,
+                   materialised: bool = False) -> DataFrame:
     """Metrics with exact positions ``<m>_k``, tie ranks ``<m>_rank`` (when
-    ``ties``) and the group's buyer count ``_n``."""
+    ``ties``) and the group's buyer count ``_n``.  The metrics are written
+    once to the checkpoint folder unless ``materialised`` says they already are."""
     group_cols = list(group_cols)
-    metrics = cut_lineage(metrics, "rfm_metrics")
+    if not materialised:
+        metrics = cut_lineage(metrics, "rfm_metrics")
     pos = wide_positions(metric_positions(metrics, "customer_id", METRICS, group_cols, ties=ties),
                          "customer_id", METRICS, group_cols)
     return _with_counts(metrics.join(pos, [*group_cols, "customer_id"], "inner"), group_cols)
@@ -155,13 +162,14 @@ def segment_customers(metrics: DataFrame, customers: DataFrame, group_cols: list
                       rule: str = "auto") -> DataFrame:
     """Scored and segmented buyers with name, email, age and gender attached."""
     group_cols = list(group_cols)
+    metrics = cut_lineage(metrics, "rfm_metrics")
     if rule == "auto" and not group_cols:
-        metrics = cut_lineage(metrics, "rfm_metrics")
         rule = "quintile" if metrics.count() >= 5 else "small"
     if rule == "auto":
-        ranked = _small_group_ranks(ranked_metrics(metrics, group_cols, ties=False), group_cols)
+        ranked = _small_group_ranks(ranked_metrics(metrics, group_cols, ties=False, materialised=True),
+                                    group_cols)
     else:
-        ranked = ranked_metrics(metrics, group_cols, ties=rule != "quintile")
+        ranked = ranked_metrics(metrics, group_cols, ties=rule != "quintile", materialised=True)
     scored = assign_segments(score(ranked, rule, group_cols))
     people = customers.select("customer_id", "name", "email", "age", "gender")
     return (scored.join(people, "customer_id", "left")
