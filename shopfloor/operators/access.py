@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopfloor.functions.time import utc_date
+
 
 def granted_names(roles: DataFrame, grants: DataFrame, permissions: DataFrame) -> DataFrame:
     """``role_id, role_name, permission`` for every grant of an existing role and permission."""
@@ -31,7 +33,8 @@ def user_directory(users: DataFrame, roles: DataFrame) -> DataFrame:
         F.col("full_name"))
     return (staffed.join(active, "role_id", "inner")
             .select("user_id", "username", "role_name", display.alias("display_name"),
-                    F.coalesce(F.date_format("last_login", "yyyy-MM-dd"), F.lit("Never")).alias("last_login_day"),
+                    F.coalesce(F.date_format(utc_date(F.col("last_login")), "yyyy-MM-dd"),
+                               F.lit("Never")).alias("last_login_day"),
                     "is_active", "role_active_users")
             .orderBy("username", "user_id"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shopfloor.operators import forecast as FC
 from shopfloor.operators.sales import known_sales
 from shopfloor.plans.segments import month_ends
-from shopfloor.session import new_work_dir
+from shopfloor.session import cut_lineage, new_work_dir
 from shopfloor.sources.files import export_csv
 from shopfloor.sources.tables import Tables
 
@@ -47,11 +47,11 @@ def sales_forecast(spark: SparkSession, root: str, days_ahead: int = 30, model:
                    confidence: int = 90) -> DataFrame:
     """Daily forecast with its band; exported as CSV (with week and month
     columns) beside the fit metrics."""
-    forecast = _forecast(spark, root, days_ahead, model, confidence)
+    series = cut_lineage(_series(Tables(spark, root)), "daily_series")
+    forecast = cut_lineage(FC.sales_forecast(series, days_ahead, model, confidence), "forecast")
     out = new_work_dir(spark, "sales_forecast")
     export_csv(FC.forecast_export(forecast), f"{out}/forecast")
-    export_csv(FC.fit_metrics(_series(Tables(spark, root))).where(F.col("model") == model),
-               f"{out}/fit_metrics")
+    export_csv(FC.fit_metrics(series).where(F.col("model") == model), f"{out}/fit_metrics")
     return forecast
 
 

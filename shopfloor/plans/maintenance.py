@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopfloor.operators import admission as A
 from shopfloor.operators import maintenance as M
 from shopfloor.operators import validation as V
-from shopfloor.session import new_work_dir
+from shopfloor.session import cut_lineage, new_work_dir
 from shopfloor.sources.tables import Tables
 from shopfloor.sources.versions import write_version
 
@@ -50,10 +50,10 @@ def post_sale_requests(spark: SparkSession, root: str, span: int = A.DEFAULT_SPA
     stock in one new table version (sales additions and products), with the
     invalid requests quarantined beside them.  Returns one status row per seq."""
     t = Tables(spark, root)
-    checked = _checked(t)
+    checked = cut_lineage(_checked(t), "checked_requests")
     priced = V.price_sales(checked, t.products)
-    admitted = A.admit(priced, t.products, span).join(
-        priced.select("seq", "unit_price", "total_amount"), "seq", "inner")
+    admitted = cut_lineage(A.admit(priced, t.products, span).join(
+        priced.select("seq", "unit_price", "total_amount"), "seq", "inner"), "admitted_requests")
     status = (checked.select("seq", "valid", "reasons")
               .join(admitted.select("seq", "accepted", "available", "unit_price", "total_amount"), "seq", "left")
               .select("seq",
@@ -73,7 +73,7 @@ def reverse_double_submissions(spark: SparkSession, root: str, seconds: int = 60
     """Delete sales entered twice within ``seconds`` and return their units to
     stock; the new sales and products tables are written as one version."""
     t = Tables(spark, root)
-    copies = M.double_submissions(t.purchases, seconds)
+    copies = cut_lineage(M.double_submissions(t.purchases, seconds), "double_submissions")
     remaining, new_products, gained = M.reverse_sales(t.purchases, t.products, copies)
     write_version(spark, new_work_dir(spark, "reverse_double_submissions"),
                   {"sales": remaining, "products": new_products}, kind="reverse_double_submissions")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.operators import rfm as R
 from shopfloor.operators.sales import known_sales
-from shopfloor.session import new_work_dir
+from shopfloor.session import cut_lineage, new_work_dir
 from shopfloor.sources.files import export_csv
 from shopfloor.sources.tables import Tables
 
@@ -49,7 +49,7 @@ def rfm_percentile_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_segmentation(spark: SparkSession, root: str) -> DataFrame:
     """Scored and segmented buyers; exports the buyers and the segment statistics as CSV."""
-    segmented = _segmented(Tables(spark, root))
+    segmented = cut_lineage(_segmented(Tables(spark, root)), "segmented")
     out = new_work_dir(spark, "customer_segmentation")
     export_csv(segmented, f"{out}/customers")
     export_csv(R.segment_stats(segmented), f"{out}/segment_stats")

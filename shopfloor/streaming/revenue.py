@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopfloor.functions.time import utc_date
 from shopfloor.operators.access import granted_names
 
 
@@ -35,7 +36,7 @@ def access_stream(requests: DataFrame, users: DataFrame, roles: DataFrame, grant
     checked = (once.join(users.select("user_id", "role_id"), "user_id", "left")
                .join(F.broadcast(pairs), ["role_id", "permission"], "left")
                .withColumn("allowed", F.coalesce("_granted", F.lit(False))))
-    return checked.groupBy(F.to_date("requested_at").alias("day")).agg(
+    return checked.groupBy(utc_date(F.col("requested_at")).alias("day")).agg(
         F.count_if(F.col("allowed")).alias("allowed"), F.count_if(~F.col("allowed")).alias("denied"))
 
 
