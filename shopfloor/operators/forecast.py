@@ -19,8 +19,11 @@ MIN_SALE_DAYS = 7
 
 
 def _attach(df: DataFrame, one_per_group: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Attach per-group values.  A single group is one row and is broadcast;
+    per-group frames (categories, cut-offs) are joined normally and adaptive
+    execution broadcasts them only when their measured size is small."""
     if group_cols:
-        return df.join(F.broadcast(one_per_group), group_cols, "inner")
+        return df.join(one_per_group, group_cols, "inner")
     return df.crossJoin(F.broadcast(one_per_group))
 
 

@@ -14,7 +14,7 @@ from shopfloor.streaming import revenue as RV
 from shopfloor.streaming.sources import latest_rows, table_stream, write_batches
 
 
-def _run_ledger(spark: SparkSession, root: str, work: str | None = None, files_per_batch: int | None = None,
+def _run_ledger(spark: SparkSession, root: str, work: str | None = None, files_per_batch: int | None = 64,
                pattern: str | None = None) -> DataFrame:
     """Run the stock ledger stream over ``sale_requests`` and return its emitted rows."""
     t = Tables(spark, root)
@@ -39,7 +39,7 @@ def stream_low_stock_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_revenue(spark: SparkSession, root: str, work: str | None = None,
-                   files_per_batch: int | None = None, pattern: str | None = None) -> DataFrame:
+                   files_per_batch: int | None = 64, pattern: str | None = None) -> DataFrame:
     """Revenue and units per sale date and category from the streamed sales."""
     t = Tables(spark, root)
     work = work or new_work_dir(spark, "stream_revenue")
@@ -51,7 +51,7 @@ def stream_revenue(spark: SparkSession, root: str, work: str | None = None,
 
 
 def stream_access_denials(spark: SparkSession, root: str, work: str | None = None,
-                          files_per_batch: int | None = None, pattern: str | None = None) -> DataFrame:
+                          files_per_batch: int | None = 64, pattern: str | None = None) -> DataFrame:
     """Allowed and denied permission checks per day from the streamed log."""
     t = Tables(spark, root)
     work = work or new_work_dir(spark, "stream_access")

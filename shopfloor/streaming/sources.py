@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from shopfloor.schemas import schema_of
 
 
-def table_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None,
-                 pattern: str | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` in ``folder`` (``<table>.parquet`` by default)."""
+DEFAULT_FILES_PER_BATCH = 64
+
+
+def table_stream(spark: SparkSession, folder: str, table: str,
+                 files_per_batch: int | None = DEFAULT_FILES_PER_BATCH, pattern: str | None = None) -> DataFrame:
+    """Stream the Parquet files of ``table`` in ``folder`` (``<table>.parquet`` by default),
+    at most ``files_per_batch`` files per micro-batch so stateful groups stay bounded."""
     reader = spark.readStream.schema(schema_of(table)).option("pathGlobFilter", pattern or f"{table}.parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
