@@ -42,15 +42,13 @@ def metric_positions(df: DataFrame, id_col: str, metrics: list[str], group_cols:
     rather than wrap on overflow); other types fall back to double.
     """
     group_cols = list(group_cols)
-    spark = df.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     exact = all(isinstance(df.schema[m].dataType, (DecimalType, IntegralType)) for m in metrics)
     keys = [_exact_key(df, m) if exact else F.col(m).cast("double") for m in metrics]
     pairs = F.array(*[F.struct(F.lit(m).alias("metric"), key.alias("value")) for m, key in zip(metrics, keys)])
     long = (df.select(*group_cols, id_col, F.inline(pairs)))
     order = [*group_cols, "metric", "value", id_col]
-    numbered = (long.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    ranged = long.repartitionByRange(partitions, *order) if partitions else long.repartitionByRange(*order)
+    numbered = (ranged.sortWithinPartitions(*order)
                 .select("*", F.spark_partition_id().alias("_pid"),
                         F.monotonically_increasing_id().alias("_mid")))
     numbered = cut_lineage(numbered, "ranked")
