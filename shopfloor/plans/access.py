@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopfloor.operators import access as X
 from shopfloor.sources.tables import Tables
@@ -26,6 +27,15 @@ def session_status(spark: SparkSession, root: str, as_of: str = "2025-02-15T00:0
     return X.session_status(t.user_sessions, t.users, t.roles, as_of)
 
 
+def session_purge_list(spark: SparkSession, root: str, as_of: str = "2025-02-15T00:00:00+00:00") -> DataFrame:
+    """Per user: sessions that can be purged at ``as_of`` and sessions still valid."""
+    t = Tables(spark, root)
+    status = X.session_status(t.user_sessions, t.users, t.roles, as_of)
+    return status.groupBy("user_id").agg(F.count_if("purgeable").alias("purgeable_sessions"),
+                                         F.count_if("valid").alias("valid_sessions")).where(
+        F.col("purgeable_sessions") > 0)
+
+
 def access_audit(spark: SparkSession, root: str) -> DataFrame:
     """Logged permission checks marked allowed or denied."""
     t = Tables(spark, root)
@@ -61,3 +71,8 @@ SELECT q.request_id, q.user_id, q.permission,
        EXISTS (SELECT 1 FROM users u JOIN pairs USING (role_id)
                WHERE u.user_id = q.user_id AND pairs.permission = q.permission) AS allowed
 FROM req q"""
+
+SESSION_PURGE_LIST_SQL = f"""WITH s AS ({SESSION_STATUS_SQL})
+SELECT user_id, count(*) FILTER (WHERE purgeable) AS purgeable_sessions,
+       count(*) FILTER (WHERE valid) AS valid_sessions
+FROM s GROUP BY user_id HAVING count(*) FILTER (WHERE purgeable) > 0"""

@@ -62,6 +62,19 @@ def quadratic_sales_forecast(spark: SparkSession, root: str, days_ahead: int = 3
     return _forecast(spark, root, days_ahead, "quadratic", confidence)
 
 
+def forecast_bands(spark: SparkSession, root: str, days_ahead: int = 30,
+                   levels: tuple[int, ...] = (80, 90, 95)) -> DataFrame:
+    """The linear forecast with its band at each offered confidence level, one
+    row per (confidence, date); the series is reduced once and reused."""
+    series = cut_lineage(_series(Tables(spark, root)), "daily_series")
+    parts = [FC.sales_forecast(series, days_ahead, "linear", c).select(F.lit(c).alias("confidence"), "*")
+             for c in levels]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def forecast_total(spark: SparkSession, root: str) -> DataFrame:
     """Sum of the clipped 30-day predictions."""
     return FC.forecast_total(_forecast(spark, root))
@@ -198,6 +211,28 @@ SELECT sale_date AS date, 'actual' AS kind, CAST(total_amount AS DOUBLE) AS valu
 UNION ALL SELECT date, 'forecast', predicted_sales, lower_bound, upper_bound FROM fc"""
 CATEGORY_FORECAST_SQL = f"WITH {forecast_sql('category')} SELECT * FROM fc"
 
+# Two-sided 80% and 95% bands use the 0.90 and 0.975 normal quantiles in the same expansion.
+_Z = {80: 1.2815515655446004, 90: _Z95, 95: 1.959963984540054}
+
+
+def _t_expansion(z: float, v: str) -> str:
+    g1 = (z ** 3 + z) / 4
+    g2 = (5 * z ** 5 + 16 * z ** 3 + 3 * z) / 96
+    g3 = (3 * z ** 7 + 19 * z ** 5 + 17 * z ** 3 - 15 * z) / 384
+    g4 = (79 * z ** 9 + 776 * z ** 7 + 1482 * z ** 5 - 1920 * z ** 3 - 945 * z) / 92160
+    return f"({z!r} + {g1!r} / {v} + {g2!r} / ({v} * {v}) + {g3!r} / ({v} * {v} * {v}) + {g4!r} / ({v} * {v} * {v} * {v}))"
+
+
+FORECAST_BANDS_SQL = f"""WITH {_FC},
+lv(confidence, z) AS (VALUES {", ".join(f"({c}, {z!r})" for c, z in _Z.items())}),
+bp AS (SELECT fit.*, lv.confidence, res.s * CASE lv.confidence
+         {" ".join(f"WHEN {c} THEN {_t_expansion(z, '(n - 2)')}" for c, z in _Z.items())} END AS margin
+       FROM fit JOIN res ON TRUE CROSS JOIN lv WHERE n >= 7),
+br AS (SELECT confidence, CAST(last_date + CAST(d AS INT) AS DATE) AS date, intercept + slope * (last_x + d) AS yhat,
+              margin FROM bp CROSS JOIN range(1, 31) r(d))
+SELECT confidence, date, greatest(yhat, 0) AS predicted_sales, greatest(yhat - margin, 0) AS lower_bound,
+       yhat + margin AS upper_bound FROM br"""
+
 _QUAD = """
 c AS (SELECT x, y, sale_date, x - avg(x) OVER () AS u, avg(x) OVER () AS m FROM xy),
 mo AS (SELECT max(m) AS m, covar_pop(u, u) AS suu, covar_pop(u, u * u) AS suw, covar_pop(u * u, u * u) AS sww,

@@ -32,6 +32,13 @@ def validate_sales(spark: SparkSession, root: str) -> DataFrame:
     return _checked(Tables(spark, root)).select("seq", "valid", "reasons")
 
 
+def rejected_request_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Invalid sale requests counted per failed rule (a request can fail several)."""
+    checked = _checked(Tables(spark, root))
+    return (checked.where(~F.col("valid")).select(F.explode("reasons").alias("reason"))
+            .groupBy("reason").agg(F.count(F.lit(1)).alias("requests")))
+
+
 def price_sales(spark: SparkSession, root: str) -> DataFrame:
     """Valid sale requests priced at the product's current price."""
     t = Tables(spark, root)
@@ -200,3 +207,6 @@ SELECT rs.seq, CASE WHEN w.accepted THEN 'accepted' ELSE 'rejected' END AS statu
        CASE WHEN w.seq IS NOT NULL THEN CAST(p.price * c.quantity AS DECIMAL(18,2)) END AS total_amount,
        w.available AS stock_before
 FROM rs JOIN chk c USING (seq) LEFT JOIN walk w USING (seq) LEFT JOIN products p ON p.product_id = w.product_id"""
+
+REJECTED_REQUEST_REASONS_SQL = f"""{VALIDATE_SALES_SQL.replace("SELECT seq, len(r) = 0 AS valid, r AS reasons FROM rs",
+    "SELECT reason, count(*) AS requests FROM (SELECT unnest(r) AS reason FROM rs) GROUP BY reason")}"""
