@@ -67,11 +67,25 @@ def metric_positions(df: DataFrame, id_col: str, metrics: list[str], group_cols:
     return positioned.join(tied, [*segment, "value"], "inner")
 
 
+def decode_key(key, dtype):
+    """Invert ``_exact_key``: the metric value back in its own type."""
+    if isinstance(dtype, DecimalType):
+        return (key.cast(f"decimal(38,{dtype.scale})") / F.lit(10 ** dtype.scale)).cast(dtype)
+    return key.cast(dtype)
+
+
 def wide_positions(positions: DataFrame, id_col: str, metrics: list[str],
-                   group_cols: list[str] = ()) -> DataFrame:
-    """One row per (group, id) with ``<metric>_k`` and ``<metric>_rank`` columns."""
+                   group_cols: list[str] = (), values: dict | None = None) -> DataFrame:
+    """One row per (group, id) with ``<metric>_k`` and ``<metric>_rank`` columns.
+
+    With ``values`` (metric name to its original type) the metric values are
+    decoded from the exact keys too, so callers need not join the input back.
+    """
     aggs = []
     for m in metrics:
-        aggs.append(F.max(F.when(F.col("metric") == m, F.col("k"))).alias(f"{m}_k"))
-        aggs.append(F.max(F.when(F.col("metric") == m, F.col("min_rank"))).alias(f"{m}_rank"))
+        is_m = F.col("metric") == m
+        aggs.append(F.max(F.when(is_m, F.col("k"))).alias(f"{m}_k"))
+        aggs.append(F.max(F.when(is_m, F.col("min_rank"))).alias(f"{m}_rank"))
+        if values:
+            aggs.append(decode_key(F.max(F.when(is_m, F.col("value"))), values[m]).alias(m))
     return positions.groupBy(*group_cols, id_col).agg(*aggs)

@@ -87,9 +87,10 @@ def ranked_metrics(metrics: DataFrame, group_cols: list[str] = (), ties: bool =
     group_cols = list(group_cols)
     if not materialised:
         metrics = cut_lineage(metrics, "rfm_metrics")
+    types = {m: metrics.schema[m].dataType for m in METRICS}
     pos = wide_positions(metric_positions(metrics, "customer_id", METRICS, group_cols, ties=ties),
-                         "customer_id", METRICS, group_cols)
-    return _with_counts(metrics.join(pos, [*group_cols, "customer_id"], "inner"), group_cols)
+                         "customer_id", METRICS, group_cols, values=types)
+    return _with_counts(pos, group_cols)
 
 
 def _small_group_ranks(ranked: DataFrame, group_cols: list[str]) -> DataFrame:
