@@ -14,7 +14,8 @@ from shopfloor.plans import dashboard
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 ALLOWED_PYTHON = {"admit_sales", "approx_top_products", "category_forecast", "forecast_preview",
                   "history_and_forecast", "quadratic_sales_forecast", "forecast_total", "forecast_weekly",
-                  "forecast_monthly", "sales_forecast", "forecast_backtest", "post_sale_requests"}
+                  "forecast_monthly", "sales_forecast", "forecast_backtest", "post_sale_requests",
+                  "forecast_bands"}
 
 
 def _plan(df) -> str:
