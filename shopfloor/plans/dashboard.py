@@ -235,3 +235,34 @@ SELECT s.sale_id, p.product_id IS NULL AS product_missing, c.customer_id IS NULL
 FROM purchases s LEFT JOIN products p USING (product_id) LEFT JOIN customers c USING (customer_id)
 WHERE p.product_id IS NULL OR c.customer_id IS NULL
 """
+
+
+def price_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per existing product: sales recorded at a unit price other than the
+    current one, with their revenue as recorded and at the current price.
+
+    Sales are reduced per (product, recorded price) before the catalogue join,
+    so the join sees one row per price a product has been sold at.
+    """
+    from pyspark.sql import functions as F
+    t = Tables(spark, root)
+    per_price = t.purchases.groupBy("product_id", "unit_price").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("quantity").alias("_units"),
+        F.sum("total_amount").alias("_recorded"))
+    drift = (per_price.join(t.products.select("product_id", "price"), "product_id", "inner")
+             .where(F.col("unit_price") != F.col("price")))
+    return drift.groupBy("product_id", "price").agg(
+        F.sum("_n").alias("drifted_sales"), F.sum("_units").alias("drifted_units"),
+        F.sum("_recorded").cast(K.MONEY).alias("recorded_revenue"),
+        F.sum(F.col("price") * F.col("_units")).cast(K.MONEY).alias("revenue_at_current_price")
+    ).withColumnRenamed("price", "current_price")
+
+
+PRICE_DRIFT_REPORT_SQL = """
+SELECT s.product_id, p.price AS current_price, count(*) AS drifted_sales, CAST(sum(s.quantity) AS BIGINT) AS drifted_units,
+       CAST(sum(s.total_amount) AS DECIMAL(28,2)) AS recorded_revenue,
+       CAST(sum(p.price * s.quantity) AS DECIMAL(28,2)) AS revenue_at_current_price
+FROM purchases s JOIN products p USING (product_id)
+WHERE s.unit_price <> p.price
+GROUP BY s.product_id, p.price
+"""
