@@ -113,7 +113,7 @@ def category_forecast(spark: SparkSession, root: str, days_ahead: int = 30,
     per_product_day = (known_sales(t.purchases, t.products, t.customers)
                        .groupBy("product_id", "sale_date").agg(F.sum("total_amount").alias("total_amount")))
     by_category = per_product_day.join(t.products.select("product_id", "category"), "product_id", "inner")
-    series = FC.daily_series(by_category, ["category"])
+    series = cut_lineage(FC.daily_series(by_category, ["category"]), "category_series")
     return FC.sales_forecast(series, days_ahead, "linear", confidence, ["category"])
 
 
@@ -131,7 +131,8 @@ def forecast_backtest(spark: SparkSession, root: str, first: str = "2024-06-30",
     options = F.array(*[F.lit(c) for c in cutoffs])
     per_cutoff = daily.select("sale_date", "total_amount",
                               F.explode(F.filter(options, lambda c: c >= F.col("sale_date"))).alias("cutoff"))
-    forecast = FC.sales_forecast(FC.daily_series(per_cutoff, ["cutoff"]), days_ahead, "linear", 90, ["cutoff"])
+    series = cut_lineage(FC.daily_series(per_cutoff, ["cutoff"]), "cutoff_series")
+    forecast = FC.sales_forecast(series, days_ahead, "linear", 90, ["cutoff"])
     actual = daily.select(F.col("sale_date").alias("date"), F.col("total_amount").cast("double").alias("_actual"))
     diff = forecast.join(actual, "date", "inner").select(
         "cutoff", (F.col("predicted_sales") - F.col("_actual")).alias("_d"))
