@@ -245,7 +245,7 @@ def jaccard_groups(docs: DataFrame, width: int = 5, at_least: tuple[int, int] =
             yield taken.append_column("shingles", pa.array([r[1] for r in rows], pa.binary()))
 
     wanted = members.select("class", "key", "copies")
-    filled = source.select("key", "text").join(wanted, "key").select("class", "text").mapInArrow(
+    filled = source.select("key", "text").join(wanted.hint("merge"), "key").select("class", "text").mapInArrow(
         expand, "class bigint, shingles binary")
     grouped = filled.join(whole.union(parts), "class").select("class", "copies", "side", "group", "shingles")
     found = cut_lineage(grouped.groupBy("group").applyInPandas(
