@@ -32,6 +32,7 @@ SECRET = r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z])[A-
 SECRET_WORDS = ("token", "key", "apikey", "secret", "password", "passwd", "pwd", "bearer", "credential", "auth")
 NUMBER_WORDS = ("card", "visa", "mastercard", "account", "iban", "credit", "debit", "konto", "karte", "carte", "compte", "tarjeta", "cuenta")
 
+_SPANS = "array<struct<start: int, end: int, value: string, before: string>>"
 _VOTES = ("shape", "gazetteer", "context")
 _FEATURES = ("kind", "size", "word", "mark", "mix")
 
@@ -39,7 +40,7 @@ _FEATURES = ("kind", "size", "word", "mark", "mix")
 def _matches(text: Column, pattern: str) -> Column:
     """All matches as structs (start, end, value, before), in code points; ``before`` is the end of the text before the match."""
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("piece"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
-    none = F.array().cast("array<struct<start: int, end: int, value: string, before: string>>")
+    none = F.array().cast(_SPANS)
 
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["piece"])
@@ -66,7 +67,7 @@ def _fixed_spans(text: Column) -> dict[str, Column]:
     dotted = F.regexp_replace(plain, r"(?<=[A-Za-z0-9-])\.(?=[A-Za-z0-9-])", _DOT)
     joined = F.regexp_replace(plain, r"(?<=[0-9])[\x20-](?=[0-9])", _SEP)
     chains = F.filter(_matches(joined, DIGITS), lambda s: F.length(_digits(s["value"])).between(13, 19))
-    return {
+    found = {
         "email": _matches(dotted, EMAIL),
         "ip": F.filter(_matches(plain, IP), lambda s: s["value"].rlike(IP_PARTS)),
         "card": F.filter(chains, lambda s: _passes_luhn(_digits(s["value"]))),
@@ -74,6 +75,11 @@ def _fixed_spans(text: Column) -> dict[str, Column]:
         "number": F.filter(chains, lambda s: ~_passes_luhn(_digits(s["value"]))),
         "secret": _matches(plain, SECRET),
     }
+    # A quick test that every text with such a value passes; most texts end there.
+    long_chain = text.rlike(r"[0-9][0-9\x20-]{11,}[0-9]")
+    worth = {"email": text.contains("@"), "ip": text.rlike(r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]"), "card": long_chain, "phone": text.contains("+"),
+             "number": long_chain, "secret": text.rlike(r"[A-Za-z0-9_/+-]{24}")}
+    return {kind: F.when(worth[kind], spans).otherwise(F.array().cast(_SPANS)) for kind, spans in found.items()}
 
 
 def _candidate(kind: str, span: Column) -> Column:
