@@ -71,15 +71,15 @@ def approx_quintile_scores(metrics: DataFrame, accuracy: int = 10000) -> DataFra
     For each metric the score boundaries are the rows at positions
     floor(j (n - 1) / 5) + 1, j = 1..4, in (value, customer id) order.  They
     are located with ``percentile_approx`` (rank error at most n / accuracy)
-    on a double key: the value plus the id scaled into [0, 1), which keeps
-    ties ordered by id.  Each buyer's score then counts the boundaries below
+    on a double key: the value in hundredths, the smallest step of money, plus
+    the id scaled into [0, 1), which keeps ties ordered by id.  Each buyer's score then counts the boundaries below
     it, a map-side comparison against one broadcast row.  Only the buyer
     count reaches the driver, to fix the sketch's quantile fractions.
     """
     stats = metrics.agg(F.count(F.lit(1)).alias("_n"), F.max("customer_id").alias("_maxid"))
     keyed = metrics.crossJoin(F.broadcast(stats))
     frac = F.col("customer_id").cast("double") / (F.col("_maxid").cast("double") + 1)
-    keys = {m: F.col(m).cast("double") + frac for m in METRICS}
+    keys = {m: F.round(F.col(m).cast("double") * 100) + frac for m in METRICS}
     keyed = keyed.select("customer_id", "_n", *[keys[m].alias(f"_{m}") for m in METRICS])
     n = int(stats.first()["_n"] or 0)
     fractions = [(((j * (n - 1)) // 5) + 1) / n for j in range(1, 5)] if n else [1.0] * 4

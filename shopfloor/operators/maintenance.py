@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.operators.ranking import metric_positions
 from shopfloor.operators.validation import customer_rules, product_rules, with_reasons
+from shopfloor.session import cut_lineage
 
 NO_START = -(1 << 62)
 PRODUCT_FIELDS = ["name", "category", "price", "stock", "description"]
@@ -84,7 +85,7 @@ def _existing_at(base_ids: DataFrame, deletes: DataFrame, id_col: str) -> DataFr
     return base_ids.join(first_delete, id_col, "left")
 
 
-def apply_customer_edits(customers: DataFrame, edits: DataFrame, max_rounds: int = 4) -> tuple[DataFrame, DataFrame]:
+def apply_customer_edits(customers: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """New customers table after a batch, and the quarantined edits with reasons.
 
     On top of the entry rules an insert or update is rejected when its email
@@ -95,7 +96,9 @@ def apply_customer_edits(customers: DataFrame, edits: DataFrame, max_rounds: int
 
     Updates of ids created earlier in the same batch depend on which inserts
     were accepted, so the claim step is repeated until the accepted inserts
-    stop changing (normally after the second round).
+    stop changing (normally after the second round).  Every round settles at
+    least the next such edit in seq order, so it ends.  A round's decisions are
+    written to the shared checkpoint folder, which keeps the plan's size constant.
     """
     checked = with_reasons(edits.where(F.col("op").isin("insert", "update")), customer_rules())
     deletes = edits.where(F.col("op") == "delete").select("seq", "customer_id")
@@ -110,7 +113,7 @@ def apply_customer_edits(customers: DataFrame, edits: DataFrame, max_rounds: int
 
     accepted_inserts = None
     previous = None
-    for _ in range(max_rounds):
+    while True:
         starts = base_ids if accepted_inserts is None else base_ids.unionByName(
             accepted_inserts.select("customer_id", F.col("seq").alias("_start")))
         alive = _existing_at(starts, deletes, "customer_id")
@@ -118,15 +121,16 @@ def apply_customer_edits(customers: DataFrame, edits: DataFrame, max_rounds: int
         exists = (F.col("_start").isNotNull() & (F.col("seq") > F.col("_start")) &
                   (F.col("_gone").isNull() | (F.col("seq") < F.col("_gone"))))
         eligible = F.col("valid") & ~F.col("_held_by_other") & ((F.col("op") == "insert") | exists)
-        who = F.when(F.col("op") == "insert", F.concat(F.lit("new:"), F.col("seq").cast("string"))).otherwise(
-            F.col("customer_id").cast("string"))
+        # A customer created in this batch is known by the insert's seq, in later updates too.
+        created = F.when(F.col("op") == "insert", F.col("seq")).when(F.col("_start") != NO_START, F.col("_start"))
+        who = F.coalesce(F.concat(F.lit("new:"), created.cast("string")), F.col("customer_id").cast("string"))
         cand = with_life.withColumn("_eligible", eligible).withColumn("_who", who)
         claims = (cand.where("_eligible").groupBy("email")
                   .agg(F.min_by("_who", "seq").alias("_claimer")))
-        decided = (cand.join(claims, "email", "left")
-                   .withColumn("_accepted", F.col("_eligible") & (F.col("_who") == F.col("_claimer"))))
+        decided = cut_lineage(cand.join(claims, "email", "left").withColumn(
+            "_accepted", F.coalesce(F.col("_eligible") & (F.col("_who") == F.col("_claimer")), F.lit(False))), "edits")
         ins = decided.where(F.col("_accepted") & (F.col("op") == "insert")).select("seq", *CUSTOMER_FIELDS)
-        accepted_inserts = assign_ids(ins, high_water, "customer_id")
+        accepted_inserts = cut_lineage(assign_ids(ins, high_water, "customer_id"), "inserts")
         key = accepted_inserts.select("seq", "customer_id")
         if previous is not None and key.exceptAll(previous).isEmpty() and previous.exceptAll(key).isEmpty():
             break

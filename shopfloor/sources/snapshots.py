@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shopfloor.session import cut_lineage
 from shopfloor.sources.files import NULL_MARKER, export_csv, export_json, read_csv, read_json
 
 MANIFEST = "_manifest"
@@ -51,7 +52,8 @@ def seed_tables(spark: SparkSession, target: str, business: dict[str, DataFrame]
 
     The business group is written only when the target's ``business_guard``
     table is absent or empty, the access group only when ``access_guard`` is;
-    each guard decides its whole group.  ``names`` maps a source name to its
+    each guard decides its whole group.  The guard is written last, so a load that broke
+    off is taken up again: tables it left get the rows they lack.  ``names`` maps a source name to its
     stored name (the sales table is stored as ``sales``).  Returns one row
     per source table: ``table_name, loaded, rows_written``.
     """
@@ -61,11 +63,12 @@ def seed_tables(spark: SparkSession, target: str, business: dict[str, DataFrame]
         guard_src = next(k for k in group if names.get(k, k) == guard)
         existing = _table_or_none(spark, f"{target}/{guard}", group[guard_src].schema)
         load = existing is None or existing.isEmpty()
-        for name, df in group.items():
+        for name, df in sorted(group.items(), key=lambda item: item[0] == guard_src):
             if load:
                 path = f"{target}/{names.get(name, name)}"
-                mode = "append" if existing is not None and name == guard_src else "errorifexists"
-                df.write.mode(mode).parquet(path)
+                there = _table_or_none(spark, path, df.schema)
+                missing = df if there is None else cut_lineage(df.exceptAll(there), "missing")
+                missing.write.mode("append").parquet(path)
                 written = _count_rows(spark.read.schema(df.schema).parquet(path))
                 rows.append((name, True, written))
             else:

@@ -23,16 +23,16 @@ def revenue_stream(sales: DataFrame, products: DataFrame, customers: DataFrame)
 
 
 def access_stream(requests: DataFrame, users: DataFrame, roles: DataFrame, grants: DataFrame,
-                  permissions: DataFrame, copy_delay: str = "2 days") -> DataFrame:
+                  permissions: DataFrame) -> DataFrame:
     """Allowed and denied request counts per UTC day.
 
-    Redelivered copies carry the same request_id and timestamp; they are
-    dropped with a dedup bounded by ``copy_delay`` of event time, so the
-    dedup state does not grow with the log.
+    Each request_id counts once, however late a copy or the request itself
+    arrives.  The ids seen are kept as state, which grows with the log; the
+    recommended session settings keep it in RocksDB, on disk.
     """
     pairs = granted_names(roles, grants, permissions).select("role_id", "permission",
                                                              F.lit(True).alias("_granted"))
-    once = requests.withWatermark("requested_at", copy_delay).dropDuplicatesWithinWatermark(["request_id"])
+    once = requests.dropDuplicates(["request_id"])
     checked = (once.join(users.select("user_id", "role_id"), "user_id", "left")
                .join(F.broadcast(pairs), ["role_id", "permission"], "left")
                .withColumn("allowed", F.coalesce("_granted", F.lit(False))))

@@ -15,12 +15,19 @@ DEFAULT_FILES_PER_BATCH = 64
 
 def table_stream(spark: SparkSession, folder: str, table: str,
                  files_per_batch: int | None = DEFAULT_FILES_PER_BATCH, pattern: str | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` in ``folder`` (``<table>.parquet`` by default),
-    at most ``files_per_batch`` files per micro-batch so stateful groups stay bounded."""
-    reader = spark.readStream.schema(schema_of(table)).option("pathGlobFilter", pattern or f"{table}.parquet")
+    """Stream the Parquet files of ``table`` in ``folder``, at most ``files_per_batch`` files per
+    micro-batch so stateful groups stay bounded.
+
+    ``<table>.parquet`` may be one file or a folder of part files; ``pattern`` names files in
+    ``folder`` itself instead.
+    """
+    reader = spark.readStream.schema(schema_of(table))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    if pattern:
+        return reader.option("pathGlobFilter", pattern).parquet(folder)
+    # A glob, since a streamed path without one has to be a folder.
+    return reader.parquet(f"{folder.rstrip('/')}/{table}.parque[t]")
 
 
 def write_batches(path: str):

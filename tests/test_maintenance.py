@@ -47,7 +47,7 @@ def simulate_customers(customers: pd.DataFrame, edits: pd.DataFrame) -> dict:
     held = {}
     for cid, v in table.items():
         held.setdefault(v[1], set()).add(cid)
-    claimed = {}
+    claimed, created = {}, {}
     next_id = max(table) if table else 0
     for _, e in edits.sort_values("seq").iterrows():
         if e.op not in ("insert", "update", "delete"):
@@ -71,13 +71,15 @@ def simulate_customers(customers: pd.DataFrame, edits: pd.DataFrame) -> dict:
         others = held.get(e.email, set()) - ({who} if isinstance(who, int) else set())
         if others:
             continue
-        if e.email in claimed and claimed[e.email] != who:
+        person = created.get(who, who)
+        if e.email in claimed and claimed[e.email] != person:
             continue
-        claimed.setdefault(e.email, who)
+        claimed.setdefault(e.email, person)
         values = tuple(_none(e[f]) for f in fields)
         if e.op == "insert":
             next_id += 1
             table[next_id] = values
+            created[next_id] = who
         else:
             table[who] = values
     return table
