@@ -79,6 +79,19 @@ def align(text: list[int], notice: list[int]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+def notices_in(words: list[int], notices: dict[str, list[int]], least: float) -> list[tuple[float, str, int, int]]:
+    """Notices as (coverage, name, first word, last word): the best one, then those on either side of it."""
+    found, todo = [], [(0, len(words))]
+    while todo:
+        a, b = todo.pop()
+        best = max(((len(p) / len(n), len(n), name, p) for name, n in notices.items() if (p := align(words[a:b], n))), default=None)
+        if best and best[0] >= least:
+            first, last = a + best[3][0][0], a + best[3][-1][0]
+            found.append((best[0], best[2], first, last))
+            todo += [(a, first), (last + 1, b)]
+    return sorted(found, key=lambda x: x[2])
+
+
 def _regions(hints: np.ndarray, reach: int) -> list[tuple[int, int]]:
     """Word ranges around hints; hints within reach of each other share one, and none overlap."""
     if not len(hints):
@@ -116,11 +129,9 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, keep:
                     points = code_points_before(words.data[offsets[d]:offsets[d + 1]])
                     for a, b in _regions(at[of == d] - first, reach):
                         own = hashes[first + max(a, 0):min(first + b, last)].tolist()
-                        best = max(((len(p) / len(n), len(n), name, p) for name, n in patterns.items() if (p := align(own, n))), default=None)
-                        if best and best[0] >= least_coverage:
-                            begin = first + max(a, 0)
-                            found[row + d].append({"name": best[2], "coverage": best[0], "start": int(points[words.start[begin + best[3][0][0]] - offsets[d]]),
-                                                   "end": int(points[words.end[begin + best[3][-1][0]] - offsets[d]])})
+                        begin = first + max(a, 0)
+                        found[row + d] += [{"name": name, "coverage": share, "start": int(points[words.start[begin + x] - offsets[d]]),
+                                            "end": int(points[words.end[begin + y] - offsets[d]])} for share, name, x, y in notices_in(own, patterns, least_coverage)]
             yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in names} | {"licenses": pa.array(found, pa.list_(span))})
 
     columns = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in names), "licenses array<struct<name: string, coverage: double, start: bigint, end: bigint>>"])

@@ -93,14 +93,14 @@ class SpanTagger:
 def _without_copies(rows: list) -> list:
     """Sampled rows less near copies of earlier ones, which would make a copied text's own words look telling.
 
-    Copies share one of the eight least hashes of their three-word sequences.
+    Of the eight least hashes of its three-word sequences, a copy shares more than half with earlier rows.
     """
     seen: set[int] = set()
     out = []
     for row in rows:
         words = np.frombuffer(row.buckets, np.int32).reshape(3, -1)[0].astype(np.uint64)
         least = set(np.unique(mix(mix(words[:-2] * _K + words[1:-1]) * _K + words[2:]))[:8].tolist()) if len(words) > 2 else set()
-        if not least & seen:
+        if not least or 2 * len(least & seen) <= len(least):
             out.append(row)
         seen |= least
     return out
