@@ -2,8 +2,8 @@
 
 Jobs that must cut lineage or write intermediate tables use the folder named
 by ``spark.checkpoint.dir``; on a cluster that is shared storage, so a job
-survives the loss of any executor.  Nothing here falls back to a local
-temporary folder: a session without that setting is a configuration error.
+survives the loss of any executor.  A cluster session without that setting is a
+configuration error; a session on one machine gets a temporary folder.
 """
 
 from __future__ import annotations
