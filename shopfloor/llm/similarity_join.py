@@ -2,8 +2,9 @@
 
 1. Documents with equal shingle sets form a class; only classes go on.
 2. Two sets at or above the threshold differ in few shingles.  When the hash range is cut into more segments than
-   that, some segment is equal in both, so classes that share no equal segment cannot be linked.  Classes that
-   share one are gathered into neighbourhoods.
+   that, some segment is equal in both, so classes that share no equal segment cannot be linked.  Those that share one
+   only through a common passage are told apart by parity sketches, which never overstate how much two sets differ.
+   The rest are gathered into neighbourhoods.
 3. Neighbourhoods are packed into groups of bounded size; one above that size is dealt out as pairs of blocks.  Within
    a group, each class searches an inverted index for classes that reach the required overlap T: the short lists are
    merged, the long ones only probed by binary search for what the merge has left (DivideSkip).
@@ -28,6 +29,7 @@ from shopfloor.session import cut_lineage
 GROUP_SHINGLES = 1_000_000
 _LEVEL_RATIO = 1.6
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_LEVEL_BITS = np.uint64(63)  # the low bits of a signature hold its level
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -97,11 +99,49 @@ class Segments:
             edges = np.searchsorted(place, np.arange(count + 1, dtype=np.uint64))
             full = np.flatnonzero(np.diff(edges))
             tag = np.uint64(level << 32) + full.astype(np.uint64)
-            out.append(mix((sums[edges[full + 1]] - sums[edges[full]]) ^ mix(tag * _ODD)))
+            own = mix((sums[edges[full + 1]] - sums[edges[full]]) ^ mix(tag * _ODD))
             if count - len(full) >= count - differ:
-                out.append(mix(np.array([level], dtype=np.uint64)))
+                own = np.append(own, mix(np.array([level], dtype=np.uint64)))
+            out.append(own & ~_LEVEL_BITS | np.uint64(level))
         return np.concatenate(out) if out else shingles[:0]
 
+    def sketch_words(self, level: int) -> int:
+        """Length of a parity sketch on a level, in 64-bit words: at least two bits for each shingle."""
+        return 1 << max(0, math.ceil(math.log2(2 * _LEVEL_RATIO ** (level + 1) / 64)))
+
+    def parity(self, shingles: np.ndarray) -> bytes:
+        """Whether each bucket of hashes holds an odd number of shingles, for the highest level on which the set signs.
+
+        Two sets' sketches differ in at most as many bits as the sets differ in shingles.
+        """
+        bits = 64 * self.sketch_words(self.level(len(shingles) / self.share + 1e-6))
+        odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+        return np.packbits(odd.astype(np.uint8)).tobytes()
+
+    def near_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Edges that connect, within each run of rows equal in (one, two, level), all classes that may be linked.
+
+        A class not within the level's difference of any leader becomes one.  Each class is tied to the leaders within
+        twice that difference, so of two linked classes the later one is tied to the leader of the earlier.
+        """
+        group, leaders, names = None, np.empty((0, 1), dtype=np.uint64), []
+        for batch in batches:
+            pairs = []
+            for one, two, level, own, parity in zip(*(batch.column(c).to_pylist() for c in ("one", "two", "level", "class", "parity"))):
+                if group != (one, two, level):
+                    group, names = (one, two, level), []
+                    differ, words = self.counts(level)[0], self.sketch_words(level)
+                    leaders = np.empty((4, words), dtype=np.uint64)
+                sketch = np.bitwise_xor.reduce(np.frombuffer(parity, dtype=np.uint64).reshape(-1, words), axis=0)
+                distance = np.bitwise_count(leaders[:len(names)] ^ sketch).sum(axis=1, dtype=np.int64)
+                pairs += [(own, names[i]) for i in np.flatnonzero(distance <= 2 * differ)]
+                if not (distance <= differ).any():
+                    if len(names) == len(leaders):
+                        leaders = np.concatenate([leaders, np.empty_like(leaders)])
+                    leaders[len(names)] = sketch
+                    names.append(own)
+            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
 
 def _key(docs: DataFrame, doc_id: str, text: str):
     """What finds a document again: its id, or for rows without one a hash of the text."""
@@ -189,14 +229,16 @@ def jaccard_groups(docs: DataFrame, width: int = 5, at_least: tuple[int, int] =
     source = docs.select(F.col(doc_id).alias("id"), _key(docs, doc_id, text).alias("key"), F.col(text).cast("string").alias("text"))
 
     def sketch(batches):
+        segments = Segments(numerator, denominator)
         for batch in batches:
-            rows = [(len(s), fingerprint(s) if len(s) else None) for s in shingle_sets(batch.column("text"), width)]
+            rows = [(len(s), fingerprint(s), segments.parity(s)) if len(s) else (0, None, None) for s in shingle_sets(batch.column("text"), width)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("key"), pa.array([r[0] for r in rows], pa.int64()),
-                 pa.array([r[1] for r in rows], pa.int64())], names=["id", "key", "n_shingles", "class"])
+                 pa.array([r[1] for r in rows], pa.int64()), pa.array([r[2] for r in rows], pa.binary())],
+                names=["id", "key", "n_shingles", "class", "parity"])
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    sketches = cut_lineage(source.mapInArrow(sketch, f"id {kind}, key string, n_shingles bigint, class bigint"), "sketches")
+    sketches = cut_lineage(source.mapInArrow(sketch, f"id {kind}, key string, n_shingles bigint, class bigint, parity binary"), "sketches")
     classes = sketches.where("class is not null").groupBy("class").agg(
         F.min("id").alias("least_id"), F.min("key").alias("key"), F.count("*").alias("copies"))
 
@@ -216,9 +258,17 @@ def jaccard_groups(docs: DataFrame, width: int = 5, at_least: tuple[int, int] =
             if signatures:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(signatures).view(np.int64)), pa.array(np.concatenate(owners))], names=["signature", "class"])
 
-    alike = source.select("text").mapInArrow(sign, "signature bigint, class bigint").withColumn(
-        "least", F.min("class").over(Window.partitionBy("signature"))).where("class <> least")
-    near = connected_components(alike.select(F.col("class").alias("a"), F.col("least").alias("b")))
+    together = Window.partitionBy("signature")
+    shared = source.select("text").mapInArrow(sign, "signature bigint, class bigint").withColumns(
+        {"least": F.min("class").over(together), "most": F.max("class").over(together)}).where("least <> most").select("signature", "class").distinct()
+    # Copies share many segments; signatures with the same classes on a level are looked at once.
+    alike = shared.select(
+        F.bit_xor(F.xxhash64("class")).over(together).alias("one"), F.bit_xor(F.xxhash64("class", F.lit(1))).over(together).alias("two"),
+        F.col("signature").bitwiseAND(F.lit(int(_LEVEL_BITS))).cast("int").alias("level"), "class").distinct()
+    parities = sketches.where("class is not null").groupBy("class").agg(F.min("parity").alias("parity"))
+    group = ["one", "two", "level"]
+    near = connected_components(alike.join(parities, "class").repartition(*group).sortWithinPartitions(*group, "class").mapInArrow(
+        lambda batches: Segments(numerator, denominator).near_pairs(batches), "a bigint, b bigint"))
 
     members = near.select(F.col("vertex").alias("class"), F.col("root").alias("near")).join(classes, "class").join(
         sketches.groupBy("class").agg(F.max("n_shingles").alias("size")), "class")
