@@ -122,7 +122,8 @@ class Segments:
         """Edges that connect, within each run of rows equal in (one, two, level), all classes that may be linked.
 
         A class not within the level's difference of any leader becomes one.  Each class is tied to the leaders within
-        twice that difference, so of two linked classes the later one is tied to the leader of the earlier.
+        twice that difference, so of two linked classes the later one is tied to the leader of the earlier.  Of leaders
+        that are connected already, one edge is enough, so there are fewer edges than rows.
         """
         group, leaders, names = None, np.empty((0, 1), dtype=np.uint64), []
         for batch in batches:
@@ -131,14 +132,18 @@ class Segments:
                 if group != (one, two, level):
                     group, names = (one, two, level), []
                     differ, words = self.counts(level)[0], self.sketch_words(level)
-                    leaders = np.empty((4, words), dtype=np.uint64)
+                    leaders, part = np.empty((4, words), dtype=np.uint64), np.empty(4, dtype=np.int64)
                 sketch = np.bitwise_xor.reduce(np.frombuffer(parity, dtype=np.uint64).reshape(-1, words), axis=0)
                 distance = np.bitwise_count(leaders[:len(names)] ^ sketch).sum(axis=1, dtype=np.int64)
-                pairs += [(own, names[i]) for i in np.flatnonzero(distance <= 2 * differ)]
+                near = np.flatnonzero(distance <= 2 * differ)
+                parts, at = np.unique(part[near], return_index=True)
+                pairs += [(own, names[i]) for i in near[at]]
+                if len(parts) > 1:
+                    part[:len(names)][np.isin(part[:len(names)], parts)] = parts[0]
                 if not (distance <= differ).any():
                     if len(names) == len(leaders):
-                        leaders = np.concatenate([leaders, np.empty_like(leaders)])
-                    leaders[len(names)] = sketch
+                        leaders, part = np.concatenate([leaders, leaders]), np.concatenate([part, part])
+                    leaders[len(names)], part[len(names)] = sketch, parts[0] if len(parts) else len(names)
                     names.append(own)
             yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
