@@ -31,7 +31,7 @@ def equal_width_histogram(df: DataFrame, value: str, bins, count_name: str = "co
     else:
         bounds = bounds.withColumn("_b", F.lit(bins))
     bounds = bounds.withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.col("_b").cast("double"))
-    joined = data.join(bounds, keys, "inner") if keys else data.crossJoin(F.broadcast(bounds))
+    joined = data.join(F.broadcast(bounds) if isinstance(bins, dict) else bounds, keys, "inner") if keys else data.crossJoin(F.broadcast(bounds))
     raw = F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")) + 1
     bin_no = F.when(F.col("_w") == 0, F.lit(1)).otherwise(F.least(raw, F.col("_b"))).cast("int")
     counted = (joined.select(*keys, bin_no.alias("bin"), "_lo", "_w")

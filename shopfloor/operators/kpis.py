@@ -8,10 +8,11 @@ the catalogue, so the join sees one row per product instead of one per sale.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.operators.sales import filter_month, month_bounds
+from shopfloor.session import cut_lineage
 
 MONEY = "decimal(28,2)"
 
@@ -20,13 +21,6 @@ def money_sum(column: str = "total_amount"):
     return F.sum(column).cast(MONEY)
 
 
-def product_totals(sales: DataFrame) -> DataFrame:
-    """Units, revenue and sale rows per product id."""
-    return sales.groupBy("product_id").agg(
-        F.sum("quantity").alias("units"),
-        money_sum().alias("revenue"),
-        F.count(F.lit(1)).alias("transactions"))
-
 
 def total_sales(sales: DataFrame) -> DataFrame:
     """One row: revenue over all sales (orphans included); 0 when empty."""
@@ -126,6 +120,20 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def total_customers(customers: DataFrame) -> DataFrame:
-    """One row: all customers, buyers or not."""
-    return customers.agg(F.count(F.lit(1)).alias("total_customers"))
+def revenue_charts(known: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """Revenue per day, per category and of the ``k`` best product names, for all sales (scope ``all``) and for each category alone.
+
+    Sales are summed per product and day before they are copied to the charts they appear in.
+    """
+    daily = known.groupBy("product_id", "sale_date").agg(F.sum("total_amount").alias("revenue")).join(
+        products.select("product_id", "name", "category"), "product_id")
+    settings = F.array(F.struct(F.lit("all").alias("scope"), F.lit("").alias("setting")),
+                       F.struct(F.lit("category").alias("scope"), F.col("category").alias("setting")))
+    labels = F.create_map(F.lit("trend"), F.col("sale_date").cast("string"), F.lit("products"), F.col("name"), F.lit("categories"), F.col("category"))
+    cells = daily.select("revenue", labels.alias("labels"), F.inline(settings)).select(
+        "scope", F.col("setting").alias("category"), F.explode("labels").alias("chart", "label"), "revenue").groupBy(
+        "scope", "category", "chart", "label").agg(money_sum("revenue").alias("revenue"))
+    cells = cut_lineage(cells, "charts")
+    best = Window.partitionBy("scope", "category").orderBy(F.desc("revenue"), "label")
+    top = cells.where("chart = 'products'").withColumn("place", F.row_number().over(best)).where(F.col("place") <= k).drop("place")
+    return cells.where("chart <> 'products'").unionByName(top)

@@ -12,7 +12,7 @@ inserts, so they are never reused.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.operators.ranking import metric_positions
@@ -56,13 +56,8 @@ def _apply(base: DataFrame, inserts: DataFrame, changes: DataFrame, id_col: str,
                                    for f in fields])
 
 
-def apply_product_changes(products: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """New catalogue after a batch, and the quarantined changes with reasons.
-
-    Valid inserts get new ids; valid updates replace all five editable
-    columns (a NULL description included) of a product that exists at that
-    moment; deletes remove; invalid changes and unknown ops are skipped.
-    """
+def _checked_product_changes(products: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Valid inserts with their new ids, valid updates and all deletes, and the rejected changes with reasons."""
     known_op = F.col("op").isin("insert", "update", "delete")
     checked = with_reasons(changes.where(F.col("op").isin("insert", "update")), product_rules())
     rejected = (checked.where(~F.col("valid")).select("seq", "op", "product_id", "reasons")
@@ -74,10 +69,66 @@ def apply_product_changes(products: DataFrame, changes: DataFrame) -> tuple[Data
     edits = (checked.where(F.col("valid") & (F.col("op") == "update"))
              .select("seq", "op", "product_id", *PRODUCT_FIELDS)
              .unionByName(changes.where(F.col("op") == "delete").select("seq", "op", "product_id", *PRODUCT_FIELDS)))
+    return inserts, edits, rejected
+
+
+def apply_product_changes(products: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """New catalogue after a batch, and the quarantined changes with reasons.
+
+    Valid inserts get new ids; valid updates replace all five editable
+    columns (a NULL description included) of a product that exists at that
+    moment; deletes remove; invalid changes and unknown ops are skipped.
+    """
+    inserts, edits, rejected = _checked_product_changes(products, changes)
     result = _apply(products.select("product_id", *PRODUCT_FIELDS), inserts, edits, "product_id", PRODUCT_FIELDS)
     return result.select("product_id", *PRODUCT_FIELDS), rejected
 
 
+def catalogue_history(products: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of each product in a batch: its values, and the seqs of the changes that began and ended it.
+
+    Changes take effect as in :func:`apply_product_changes`.  ``from_seq`` is null for products as stored before the batch,
+    ``to_seq`` for versions still current.
+    """
+    inserts, edits, _ = _checked_product_changes(products, changes)
+    first = products.select("product_id", *PRODUCT_FIELDS, F.lit(NO_START).cast("bigint").alias("seq")).unionByName(
+        inserts.select("product_id", *PRODUCT_FIELDS, "seq"))
+    deletes = edits.where("op = 'delete'").select("product_id", "seq")
+    alive = _existing_at(first.select("product_id", F.col("seq").alias("_start")), deletes, "product_id")
+    updates = edits.where("op = 'update'").join(alive, "product_id").where(
+        (F.col("seq") > F.col("_start")) & (F.col("_gone").isNull() | (F.col("seq") < F.col("_gone"))))
+    rows = first.join(alive.select("product_id", "_gone"), "product_id").unionByName(
+        updates.select("product_id", *PRODUCT_FIELDS, "seq", "_gone"))
+    order = Window.partitionBy("product_id").orderBy("seq")
+    return rows.select(
+        "product_id", F.row_number().over(order).alias("version"), *PRODUCT_FIELDS,
+        F.when(F.col("seq") != NO_START, F.col("seq")).alias("from_seq"),
+        F.coalesce(F.lead("seq").over(order), "_gone").alias("to_seq"))
+
+
+def _spelling_key(text: Column) -> Column:
+    """What different spellings share: no spaces at the ends, and A-Z in lower case."""
+    return F.translate(F.trim(text), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def unify_categories(products: DataFrame) -> DataFrame:
+    """``products`` with ``new_category``: the spelling that most products of the category have, ties to the first in binary order."""
+    keyed = products.withColumn("_key", _spelling_key(F.col("category")))
+    spellings = keyed.groupBy("_key", F.trim("category").alias("_text")).agg(F.count(F.lit(1)).alias("_n"))
+    common = spellings.groupBy("_key").agg(F.min_by("_text", F.struct(-F.col("_n"), F.col("_text"))).alias("new_category"))
+    return keyed.join(common, "_key", "left").drop("_key")
+
+
+def duplicate_customers(customers: DataFrame) -> DataFrame:
+    """``customer_id`` of each customer entered again under an email, with ``kept_id``, the lowest id that has it.
+
+    Emails are equal up to spaces at the ends and the case of A-Z; empty ones match nobody.
+    """
+    keyed = customers.select("customer_id", _spelling_key(F.col("email")).alias("_key")).where("_key <> ''")
+    kept = keyed.groupBy("_key").agg(F.min("customer_id").alias("kept_id"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    return keyed.join(kept, "_key").where("customer_id <> kept_id").select("customer_id", "kept_id")
+
+
 def _existing_at(base_ids: DataFrame, deletes: DataFrame, id_col: str) -> DataFrame:
     """Per id: start seq and first delete after it (NULL: never deleted)."""
     first_delete = (deletes.join(base_ids, id_col, "inner").where(F.col("seq") > F.col("_start"))
@@ -160,7 +211,6 @@ def double_submissions(sales: DataFrame, seconds: int = 60) -> DataFrame:
     rows entered in the preceding ``seconds`` (ties included) tells whether
     an earlier-id twin exists.  No pairs are materialised.
     """
-    from pyspark.sql import Window
     key = ["product_id", "customer_id", "quantity", "unit_price", "sale_date"]
     micros = F.unix_micros("created_at")
     w = Window.partitionBy(*key).orderBy(micros).rangeBetween(-seconds * 1_000_000, 0)

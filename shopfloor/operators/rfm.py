@@ -7,6 +7,8 @@ has its own anchor date, buyer count and ranks.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -159,9 +161,8 @@ def assign_segments(scored: DataFrame, rules=SEGMENT_RULES) -> DataFrame:
         "segment", segment_expr(F.col("r_score"), F.col("f_score"), F.col("m_score"), rules))
 
 
-def segment_customers(metrics: DataFrame, customers: DataFrame, group_cols: list[str] = (),
-                      rule: str = "auto") -> DataFrame:
-    """Scored and segmented buyers with name, email, age and gender attached."""
+def segment_buyers(metrics: DataFrame, group_cols: list[str] = (), rule: str = "auto") -> DataFrame:
+    """Scored and segmented buyers, by id."""
     group_cols = list(group_cols)
     metrics = cut_lineage(metrics, "rfm_metrics")
     if rule == "auto" and not group_cols:
@@ -171,7 +172,13 @@ def segment_customers(metrics: DataFrame, customers: DataFrame, group_cols: list
                                     group_cols)
     else:
         ranked = ranked_metrics(metrics, group_cols, ties=rule != "quintile", materialised=True)
-    scored = assign_segments(score(ranked, rule, group_cols))
+    return assign_segments(score(ranked, rule, group_cols))
+
+
+def segment_customers(metrics: DataFrame, customers: DataFrame, group_cols: list[str] = (),
+                      rule: str = "auto") -> DataFrame:
+    """:func:`segment_buyers` with name, email, age and gender attached."""
+    scored = segment_buyers(metrics, group_cols, rule)
     people = customers.select("customer_id", "name", "email", "age", "gender")
     return (scored.join(people, "customer_id", "left")
             .select(*group_cols, "customer_id", "name", "email", "age", "gender", "recency",
@@ -271,25 +278,58 @@ def rfm_histograms(metrics: DataFrame, bins: dict | None = None) -> DataFrame:
     return equal_width_histogram(long, "v", bins, count_name="buyers", group="metric")
 
 
-def rfm_with_customers(metrics: DataFrame, customers: DataFrame) -> DataFrame:
-    """Metrics with name, email, age and gender; customers without sales do not appear."""
-    return metrics.join(customers.select("customer_id", "name", "email", "age", "gender"), "customer_id", "left")
-
-
-def rfm_code(scored: DataFrame) -> DataFrame:
-    """Add ``rfm_score``, the digits R, F and M as one string."""
-    return scored.withColumn("rfm_score", F.concat(F.col("r_score").cast("string"),
-                                                   F.col("f_score").cast("string"),
-                                                   F.col("m_score").cast("string")))
-
-
-def segment_share(stats: DataFrame) -> DataFrame:
-    """Each segment's share of buyers in percent, to one place (half to even)."""
-    total = stats.agg(F.sum("count").alias("_all"))
-    return stats.crossJoin(F.broadcast(total)).withColumn(
-        "percentage", F.bround(F.col("count") / F.col("_all") * 100.0, 1)).drop("_all")
-
-
-def top_revenue_segment(stats: DataFrame) -> DataFrame:
-    """The segment with the most revenue; ties go to the first name alphabetically."""
-    return stats.orderBy(F.desc("total_revenue"), "segment").limit(1).select("segment", "total_revenue")
+def fallen_segments(segmented: DataFrame, before, after) -> DataFrame:
+    """Buyers in a high-tier segment at cut-off ``before`` and in a low-tier one at ``after``."""
+    high = [name for name, tier, _ in SEGMENT_TIERS if tier == "high"]
+    low = [name for name, tier, _ in SEGMENT_TIERS if tier == "low"]
+    pairs = segmented.groupBy("customer_id").agg(
+        F.max(F.when(F.col("cutoff") == F.lit(before), F.col("segment"))).alias("from_segment"),
+        F.max(F.when(F.col("cutoff") == F.lit(after), F.col("segment"))).alias("to_segment"))
+    return pairs.where(F.col("from_segment").isin(high) & F.col("to_segment").isin(low))
+
+
+def cohort_retention(known: DataFrame) -> DataFrame:
+    """Per month of first purchase and months since: buyers, their share of the cohort and revenue."""
+    month = (F.year("sale_date") * 12 + F.month("sale_date")).alias("month")
+    monthly = known.groupBy("customer_id", month).agg(F.sum("total_amount").alias("revenue"))
+    dated = monthly.withColumn("first", F.min("month").over(Window.partitionBy("customer_id")))
+    cells = dated.groupBy("first", (F.col("month") - F.col("first")).cast("int").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("revenue").cast(MONEY).alias("revenue"))
+    # Every customer of a cohort buys in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("first"))
+    year = F.floor((F.col("first") - 1) / 12)
+    return cells.withColumn("cohort_size", size).select(
+        F.format_string("%04d-%02d", year, F.col("first") - 12 * year).alias("cohort"), "months_since", "cohort_size",
+        "customers", (F.col("customers") / F.col("cohort_size")).alias("retention"), "revenue")
+
+
+def buying_habits(known: DataFrame, as_of) -> DataFrame:
+    """Per buyer up to ``as_of``, in steps: days since the last purchase, and purchase days in the year before it."""
+    day = F.lit(as_of)
+    past = known.where(F.col("sale_date") <= day)
+    per = past.groupBy("customer_id").agg(
+        F.datediff(day, F.max("sale_date")).alias("idle"),
+        F.count(F.when(F.col("sale_date") > F.date_sub(day, 365), 1)).alias("recent"))
+    return per.select("customer_id", F.least(F.floor(F.log2(F.col("idle") + 1.0)), F.lit(10)).alias("idle"),
+                      F.least(F.floor(2 * F.log2(F.col("recent") + 1.0)), F.lit(16)).alias("recent"))
+
+
+def repurchase_probability(known: DataFrame, as_of: dt.date, days: int = 90, weight: float = 20.0) -> DataFrame:
+    """Chance that each buyer purchases again within ``days`` after ``as_of``, from sales up to that day only.
+
+    Buyers as they stood ``days`` earlier are grouped by :func:`buying_habits`; the share of each group that came back
+    since, drawn towards the share of all who bought as often (by ``weight`` buyers), is the chance of those in that group now.
+    """
+    past = known.where(F.col("sale_date") <= F.lit(as_of))
+    then = F.date_sub(F.lit(as_of), days)
+    back = past.where(F.col("sale_date") > then).select("customer_id").distinct().withColumn("back", F.lit(1.0))
+    earlier = buying_habits(past, as_of - dt.timedelta(days=days)).join(back, "customer_id", "left")
+    cells = earlier.groupBy("idle", "recent").agg(F.count(F.lit(1)).alias("n"), F.count("back").alias("back"))
+    everyone = cells.agg((F.coalesce(F.sum("back"), F.lit(0)) + 1).alias("all_back"), (F.coalesce(F.sum("n"), F.lit(0)) + 2).alias("all_n"))
+    base = F.col("all_back") / F.col("all_n")
+    often = cells.groupBy("recent").agg(F.sum("n").alias("often_n"), F.sum("back").alias("often_back"))
+    # Both tables have one row for each step, so at most 187.
+    now = buying_habits(past, as_of).join(F.broadcast(cells), ["idle", "recent"], "left").join(
+        F.broadcast(often), "recent", "left").crossJoin(F.broadcast(everyone)).na.fill(0, ["n", "back", "often_n", "often_back"])
+    like = (F.col("often_back") + weight * base) / (F.col("often_n") + weight)
+    return now.select("customer_id", ((F.col("back") + weight * like) / (F.col("n") + weight)).alias("probability"))

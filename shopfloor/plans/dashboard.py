@@ -31,8 +31,9 @@ def top_products_by_revenue(spark: SparkSession, root: str, start: str = REPORT_
                             end: str = REPORT_END, category: str = "Kitchen", k: int = 10) -> DataFrame:
     """The ``k`` product names earning most in one exact category over a date range."""
     t = Tables(spark, root)
-    known = S.filter_date_range(S.known_sales(t.purchases, t.products, t.customers), start, end)
-    return K.top_products(known, t.products, category, k)
+    chosen = S.filter_category(t.products, category)
+    known = S.filter_date_range(S.known_sales(t.purchases, chosen, t.customers), start, end)
+    return K.top_products(known, chosen, None, k)
 
 
 TOP_PRODUCTS_BY_REVENUE_SQL = """
@@ -43,6 +44,26 @@ GROUP BY p.name ORDER BY revenue DESC, product_name LIMIT 10
 """
 
 
+def filtered_dashboard(spark: SparkSession, root: str, start: str = REPORT_START, end: str = REPORT_END) -> DataFrame:
+    """The revenue charts of the dashboard for all categories together and for each one alone."""
+    t = Tables(spark, root)
+    known = S.filter_date_range(S.known_sales(t.purchases, t.products, t.customers), start, end)
+    return K.revenue_charts(known, t.products)
+
+
+FILTERED_DASHBOARD_SQL = """
+WITH d AS (SELECT s.sale_date, s.total_amount, p.name, p.category
+           FROM purchases s JOIN products p USING (product_id) JOIN customers c USING (customer_id)
+           WHERE s.sale_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'),
+e AS (SELECT 'all' AS scope, '' AS setting, * FROM d UNION ALL SELECT 'category', category, * FROM d),
+r AS (SELECT scope, setting, 'trend' AS chart, CAST(sale_date AS VARCHAR) AS label, sum(total_amount) AS revenue FROM e GROUP BY ALL
+      UNION ALL SELECT scope, setting, 'categories', category, sum(total_amount) FROM e GROUP BY ALL
+      UNION ALL (SELECT scope, setting, 'products', name, sum(total_amount) AS v FROM e GROUP BY scope, setting, name
+                 QUALIFY row_number() OVER (PARTITION BY scope, setting ORDER BY v DESC, name) <= 10))
+SELECT scope, setting AS category, chart, label, CAST(revenue AS DECIMAL(28,2)) AS revenue FROM r
+"""
+
+
 def dashboard_kpis(spark: SparkSession, root: str, as_of: str = "2024-12-15") -> DataFrame:
     """One row of headline figures for the dashboard sidebar."""
     t = Tables(spark, root)

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.operators import admission as A
+from shopfloor.operators import inventory as I
 from shopfloor.operators import maintenance as M
 from shopfloor.operators import validation as V
+from shopfloor.operators.sales import known_sales
 from shopfloor.session import cut_lineage, new_work_dir
 from shopfloor.sources.tables import Tables
-from shopfloor.sources.versions import write_version
+from shopfloor.sources.versions import read_version, write_version
 
 
 def validate_products(spark: SparkSession, root: str) -> DataFrame:
@@ -56,7 +58,11 @@ def post_sale_requests(spark: SparkSession, root: str, span: int = A.DEFAULT_SPA
     """Validate, price and admit requests; append accepted sales and reduce
     stock in one new table version (sales additions and products), with the
     invalid requests quarantined beside them.  Returns one status row per seq."""
-    t = Tables(spark, root)
+    return _post(spark, Tables(spark, root), span)[0]
+
+
+def _post(spark: SparkSession, t: Tables, span: int) -> tuple[DataFrame, str]:
+    """One status row per request, and the folder of the version that was written."""
     checked = cut_lineage(_checked(t), "checked_requests")
     priced = V.price_sales(checked, t.products)
     admitted = cut_lineage(A.admit(priced, t.products, span).join(
@@ -70,10 +76,24 @@ def post_sale_requests(spark: SparkSession, root: str, span: int = A.DEFAULT_SPA
                       .otherwise(F.format_string("only %d units in stock", F.col("available"))).alias("reason"),
                       "unit_price", "total_amount", F.col("available").alias("stock_before")))
     new_sales, new_products = M.post_sales(t.purchases, t.products, admitted, checked)
-    write_version(spark, new_work_dir(spark, "post_sale_requests"),
-                  {"sales_added": new_sales, "products": new_products,
-                   "quarantine": checked.where(~F.col("valid"))}, kind="post_sale_requests")
-    return status
+    version = write_version(spark, new_work_dir(spark, "post_sale_requests"),
+                            {"sales_added": new_sales, "products": new_products,
+                             "quarantine": checked.where(~F.col("valid"))}, kind="post_sale_requests")
+    return status, version
+
+
+def post_sales_and_reorder(spark: SparkSession, root: str, span: int = A.DEFAULT_SPAN, days: int = 60) -> DataFrame:
+    """Post the arriving sale requests, then advise reorders from the sales and stock that were written."""
+    t = Tables(spark, root)
+    posted = read_version(spark, _post(spark, t, span)[1])
+    added, products = posted["sales_added"], posted["products"]
+    known = known_sales(t.purchases.select(*added.columns).unionByName(added), products, t.customers)
+    velocity = cut_lineage(I.product_velocity(known, products, days), "velocity")
+    advice = I.inventory_advice(I.stock_cover(velocity, products), I.slow_movers(products, known, days))
+    units = added.groupBy("product_id").agg(F.sum("quantity").alias("posted_units"))
+    return advice.join(units, "product_id", "left").select(
+        "product_id", "product_name", "type", "priority", "current_stock", "days_until_stockout", "avg_daily_sales",
+        "recommended_order", F.coalesce("posted_units", F.lit(0)).cast("bigint").alias("posted_units"))
 
 
 def reverse_double_submissions(spark: SparkSession, root: str, seconds: int = 60) -> DataFrame:
@@ -97,6 +117,42 @@ def apply_product_changes(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{version}/products")
 
 
+def catalogue_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version each product went through in a batch of changes, so that past names and prices are not lost."""
+    t = Tables(spark, root)
+    return M.catalogue_history(t.products, t.product_changes)
+
+
+def unify_category_names(spark: SparkSession, root: str) -> DataFrame:
+    """Give products typed under different spellings of one category the common one; the new
+    catalogue is written as a version.  Returns the products that changed."""
+    products = Tables(spark, root).products
+    unified = cut_lineage(M.unify_categories(products), "unified_categories")
+    write_version(spark, new_work_dir(spark, "unify_category_names"),
+                  {"products": unified.withColumn("category", F.col("new_category")).select(*products.columns)},
+                  kind="unify_category_names")
+    return unified.where(~F.col("category").eqNullSafe(F.col("new_category"))).select(
+        "product_id", F.col("category").alias("old_category"), "new_category")
+
+
+def merge_duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Merge customers entered twice under one email and move their sales to the oldest record; both
+    tables are written as one version.  Returns the customers that absorbed others."""
+    t = Tables(spark, root)
+    merged = cut_lineage(M.duplicate_customers(t.customers), "duplicate_customers")
+    sales = t.purchases.join(merged, "customer_id", "left").withColumn(
+        "customer_id", F.coalesce("kept_id", "customer_id")).select(*t.purchases.columns)
+    version = write_version(spark, new_work_dir(spark, "merge_duplicate_customers"),
+                            {"customers": M.delete_customers(t.customers, merged), "sales": sales},
+                            kind="merge_duplicate_customers")
+    groups = merged.groupBy(F.col("kept_id").alias("customer_id")).agg(F.sort_array(F.collect_list("customer_id")).alias("merged_ids"))
+    totals = read_version(spark, version)["sales"].groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("sales"), F.sum("total_amount").alias("revenue"))
+    return groups.join(totals, "customer_id", "left").select(
+        "customer_id", "merged_ids", F.coalesce("sales", F.lit(0)).cast("bigint").alias("sales"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(28,2)").alias("revenue"))
+
+
 def apply_customer_edits(spark: SparkSession, root: str) -> DataFrame:
     """New customers table after a batch with unique emails enforced; rejected
     edits are quarantined with reasons in the same version."""
@@ -168,6 +224,23 @@ walk AS (
   FROM walk w JOIN v ON v.product_id = w.product_id AND v.i = w.i + 1)
 SELECT seq, accepted, available FROM walk"""
 
+UNIFY_CATEGORY_NAMES_SQL = """
+WITH s AS (SELECT translate(trim(category, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS k, trim(category, ' ') AS t, count(*) AS n FROM products GROUP BY ALL),
+c AS (SELECT k, t FROM s QUALIFY row_number() OVER (PARTITION BY k ORDER BY n DESC, t) = 1)
+SELECT p.product_id, p.category AS old_category, c.t AS new_category
+FROM products p JOIN c ON translate(trim(p.category, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') = c.k WHERE p.category <> c.t
+"""
+
+MERGE_DUPLICATE_CUSTOMERS_SQL = """
+WITH e AS (SELECT customer_id, min(customer_id) OVER (PARTITION BY translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')) AS kept
+           FROM customers WHERE trim(email, ' ') <> ''),
+g AS (SELECT kept, list(customer_id ORDER BY customer_id) FILTER (WHERE customer_id <> kept) AS merged_ids
+      FROM e GROUP BY kept HAVING count(*) > 1)
+SELECT g.kept AS customer_id, g.merged_ids, count(s.sale_id) AS sales,
+       CAST(coalesce(sum(s.total_amount), 0) AS DECIMAL(28,2)) AS revenue
+FROM g JOIN e USING (kept) LEFT JOIN purchases s ON s.customer_id = e.customer_id GROUP BY g.kept, g.merged_ids
+"""
+
 REVERSE_DOUBLE_SUBMISSIONS_SQL = """
 WITH dup AS (
   SELECT b.sale_id, b.product_id, b.quantity FROM purchases b

@@ -100,7 +100,7 @@ def rfm_histograms(spark: SparkSession, root: str) -> DataFrame:
 def _segmented_at(t: Tables, cutoffs: list) -> DataFrame:
     state = R.buyer_state_at_cutoffs(known_sales(t.purchases, t.products, t.customers), cutoffs)
     metrics = R.rfm_metrics(state, ["cutoff"])
-    return R.segment_customers(metrics, t.customers, ["cutoff"])
+    return R.segment_buyers(metrics, ["cutoff"])
 
 
 def month_ends(first: dt.date, last: dt.date) -> list[dt.date]:
@@ -138,6 +138,30 @@ def monthly_segment_history(spark: SparkSession, root: str, first: str = "2022-0
                  F.sum("monetary").cast("decimal(28,2)").alias("revenue")))
 
 
+def customer_reactivation_list(spark: SparkSession, root: str, before: str = "2023-12-31",
+                               after: str = "2024-12-31") -> DataFrame:
+    """Buyers who fell from a high-tier to a low-tier segment between two dates, with what they spent, for a win-back campaign."""
+    t = Tables(spark, root)
+    b, a = dt.date.fromisoformat(before), dt.date.fromisoformat(after)
+    state = cut_lineage(R.buyer_state_at_cutoffs(known_sales(t.purchases, t.products, t.customers), [b, a]), "buyer_state")
+    fallen = R.fallen_segments(R.segment_buyers(R.rfm_metrics(state, ["cutoff"]), ["cutoff"]), b, a)
+    latest = state.where(F.col("cutoff") == F.lit(a)).select("customer_id", "last_purchase", "monetary")
+    return (fallen.join(latest, "customer_id").join(t.customers.select("customer_id", "name", "email"), "customer_id")
+            .select("customer_id", "name", "email", "from_segment", "to_segment", "last_purchase", "monetary"))
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many of the customers first won in each month buy in later months, and what they spend."""
+    t = Tables(spark, root)
+    return R.cohort_retention(known_sales(t.purchases, t.products, t.customers))
+
+
+def repurchase_probability(spark: SparkSession, root: str, as_of: str = "2024-09-30", days: int = 90) -> DataFrame:
+    """How likely each buyer is to purchase again within ``days``, learned from the period before ``as_of``."""
+    t = Tables(spark, root)
+    return R.repurchase_probability(known_sales(t.purchases, t.products, t.customers), dt.date.fromisoformat(as_of), days)
+
+
 def segmentation_sql(cutoff: str | None = None) -> str:
     """SQL body (CTEs ending in ``seg``) of the segmentation of buyers up to ``cutoff``."""
     upto = f"AND s.sale_date <= DATE '{cutoff}'" if cutoff else ""
@@ -280,6 +304,22 @@ def _monthly_history_sql() -> str:
 
 MONTHLY_SEGMENT_HISTORY_SQL = _monthly_history_sql()
 
+CUSTOMER_REACTIVATION_LIST_SQL = f"""WITH {_renamed_segmentation('2023-12-31', 'a')}, {_renamed_segmentation('2024-12-31', 'b')}
+SELECT b.customer_id, b.name, b.email, a.segment AS from_segment, b.segment AS to_segment, s.last_purchase, s.monetary
+FROM seg_b b JOIN seg_a a USING (customer_id) JOIN st_b s USING (customer_id)
+WHERE a.segment IN ('Champions', 'Loyal Customers', 'Cannot Lose Them', 'At Risk')
+  AND b.segment IN ('New Customers', 'About to Sleep', 'Hibernating', 'Lost')"""
+
+COHORT_RETENTION_SQL = """
+WITH d AS (SELECT s.customer_id, date_trunc('month', s.sale_date) AS m, s.total_amount
+           FROM purchases s JOIN products USING (product_id) JOIN customers USING (customer_id)),
+f AS (SELECT customer_id, min(m) AS c FROM d GROUP BY customer_id),
+n AS (SELECT c, count(*) AS cohort_size FROM f GROUP BY c)
+SELECT strftime(c, '%Y-%m') AS cohort, CAST(date_diff('month', c, m) AS INT) AS months_since, cohort_size,
+       count(DISTINCT customer_id) AS customers, count(DISTINCT customer_id) / cohort_size AS retention,
+       CAST(sum(total_amount) AS DECIMAL(28,2)) AS revenue
+FROM d JOIN f USING (customer_id) JOIN n USING (c) GROUP BY c, m, cohort_size"""
+
 FORMAT_SEGMENT_STATS_SQL = f"""WITH {_SEG}, {_STATS},
 p AS (SELECT *, round_even(count * 100.0 / sum(count) OVER (), 1) AS percentage FROM stats)
 SELECT segment, '$' || format('{{:,.2f}}', round_even(avg_monetary, 2)) AS avg_monetary,

@@ -7,6 +7,7 @@ writes put a manifest last, so a folder without one is incomplete.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import json
 import uuid
 
@@ -158,3 +159,26 @@ def restore_snapshot(spark: SparkSession, snapshot: str, live: dict[str, DataFra
         restored = spark.read.schema(df.schema).parquet(f"{store}/{table}")
         rows.append((table, _count_rows(restored), same_rows(restored, expected[table])))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, matches boolean")
+
+
+def restore_preview(snapshot: dict[str, DataFrame], live: dict[str, DataFrame], ignore: tuple[str, ...] = ("created_at",)) -> DataFrame:
+    """What restoring ``snapshot`` over ``live`` would do to each record; equal records are left out.
+
+    Records are matched by their table's first column in the snapshot.  ``action``: ``remove`` (only live), ``return`` (only in
+    the snapshot) or ``revert`` (different values, whose columns ``changed_columns`` names in order).  Columns in ``ignore`` or
+    missing on either side are not compared.
+    """
+    parts = []
+    for table, saved in snapshot.items():
+        key, now = saved.columns[0], live[table]
+        compared = sorted(c for c in saved.columns if c in now.columns and c != key and c not in ignore)
+        old = saved.select(F.col(key).alias("id"), F.struct(F.lit(1), *compared).alias("old"))
+        new = now.select(F.col(key).alias("id"), F.struct(F.lit(1), *compared).alias("new"))
+        both = F.col("old").isNotNull() & F.col("new").isNotNull()
+        differing = F.array_compact(F.array(*(F.when(~F.col("old")[c].eqNullSafe(F.col("new")[c]), c) for c in compared)))
+        rows = old.join(new, "id", "full").select(
+            F.lit(table).alias("table_name"), F.col("id").cast("bigint").alias("id"),
+            F.when(F.col("old").isNull(), "remove").when(F.col("new").isNull(), "return").otherwise("revert").alias("action"),
+            F.when(both, differing).otherwise(F.array().cast("array<string>")).alias("changed_columns"))
+        parts.append(rows.where((F.col("action") != "revert") | (F.size("changed_columns") > 0)))
+    return functools.reduce(DataFrame.unionByName, parts)
