@@ -1,7 +1,7 @@
 """The corpus pipeline: from raw documents to a training mix.
 
 Each stage takes the session, the documents that the one before has kept, and the folder of the stored tables; its result is
-written and read again before the next.  All stages but the last return the columns of ``documents``.
+written and read again before the next.  All stages return the columns of ``documents``; the last adds how much the mix takes.
 """
 
 from __future__ import annotations
@@ -47,9 +47,13 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in the mix, with the number of words taken of each; ``taken`` above ``size`` repeats the document."""
+    """The texts of the mix with all columns of their documents: repeated ones once for each ``copy``, the last one of a source cut.
+
+    ``taken`` is the number of words that all copies of a document have together.
+    """
     sized = docs.withColumn("size", mixing.count_words("text"))
-    return mixing.mix_sources(sized).where("taken > 0")
+    # Rows carry whole texts here, so fewer of them are sorted together.
+    return mixing.take_mix(mixing.mix_sources(sized, keep=docs.columns, slice_rows=5_000))
 
 
 STAGES = [

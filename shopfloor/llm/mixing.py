@@ -49,17 +49,22 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0,
                 doc_id: str = "doc_id", source: str = "source", size: str = "size", seed: int = 17,
-                slice_rows: int = SLICE_ROWS) -> DataFrame:
+                slice_rows: int = SLICE_ROWS, keep: list[str] | None = None) -> DataFrame:
     """How much of each document the mix takes.
 
-    ``docs`` has an id, a source and a size.  Returns these columns (as ``doc_id``, ``source``, ``size``) and ``source_size``, ``target``, ``taken``.
+    ``docs`` has an id, a source and a size.  Returns these columns (as ``doc_id``, ``source``, ``size``) and ``source_size``, ``target``, ``taken``,
+    then the columns in ``keep``, less those named like a result.
     ``taken`` counts repeats: a budget of 1.3 times the source takes every document once and some twice, the last of
     them in part.  The taken sizes of a source sum to its target, rounded to a whole number.  The order depends on ids
-    and sizes only, so reruns agree; rows equal in both are interchangeable.  Null sizes count as 0, a null source is a
+    and sizes, then on the kept columns, so reruns agree; rows equal in all of them are interchangeable.  Null sizes count as 0, a null source is a
     source of its own, and rows without an id take part.  An empty table gives an empty result.
     """
+    keep = [c for c in keep or [] if c not in ("doc_id", "source", "size", "source_size", "target", "taken")]
+    held = [F.struct(*keep).alias("held")] if keep else []
+    hashed = [c for c in keep if "map<" not in docs.schema[c].dataType.simpleString()]  # maps have no hash
+    ties = [F.xxhash64(*(F.col("held")[c] for c in hashed))] if hashed else []
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
-                       F.coalesce(F.col(size), F.lit(0)).cast("bigint").alias("size"))
+                       F.coalesce(F.col(size), F.lit(0)).cast("bigint").alias("size"), *held)
     rows = rows.withColumn("key", F.xxhash64(F.lit(seed), "doc_id", "size"))
     by_source = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
     targets = source_targets(by_source.select("source", "source_size"), weights, share, most)
@@ -73,26 +78,29 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     offsets = totals.select(
         F.col("source").alias("s"), F.col("slice").alias("n"),
         (F.sum("slice_size").over(Window.partitionBy("source").orderBy("slice")) - F.col("slice_size")).alias("offset"))
-    order = Window.partitionBy("source", "slice").orderBy(F.shiftrightunsigned("key", 11), "key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    order = Window.partitionBy("source", "slice").orderBy(F.shiftrightunsigned("key", 11), "key", "doc_id", "size", *ties).rowsBetween(Window.unboundedPreceding, 0)
     running = placed.withColumn("within", F.sum("size").over(order) - F.col("size")).join(
         offsets, F.col("source").eqNullSafe(F.col("s")) & (F.col("slice") == F.col("n")))
     budget = F.round("target").cast("bigint")
     epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0).cast("bigint")
     rest = budget - epochs * F.col("source_size") - F.col("offset") - F.col("within")
     return running.select("doc_id", "source", "size", "source_size", "target",
-                          (epochs * F.col("size") + F.greatest(F.lit(0), F.least(rest, F.col("size")))).cast("bigint").alias("taken"))
+                          (epochs * F.col("size") + F.greatest(F.lit(0), F.least(rest, F.col("size")))).cast("bigint").alias("taken"),
+                          *(F.col("held")[c].alias(c) for c in keep))
 
 
 def take_mix(docs: DataFrame, taken: str = "taken", size: str = "size", text: str = "text") -> DataFrame:
     """The mix itself: each document once for every full time it is taken, and its first words for the rest.
 
-    Rows of which nothing is taken go.  A column ``copy`` numbers the repeats from 1.
+    Rows of which nothing is taken go.  A column ``copy`` numbers the repeats from 1.  ``n_chars``, if there is such a
+    column, is counted again.
     """
     full = F.when(F.col(size) > 0, F.floor(F.col(taken) / F.col(size))).otherwise(0)
     part = F.when(F.col(size) > 0, F.col(taken) % F.col(size)).otherwise(0)
     copies = (full + (part > 0).cast("int")).cast("int")
     pieces = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     lead = (~F.col(text).rlike(r"^[^\x20\x09-\x0D]")).cast("int")  # white space before the first word is a piece
-    first_words = F.rtrim(F.array_join(F.slice(pieces, F.lit(1), (part + lead).cast("int")), ""))
+    first_words = F.rtrim(F.array_join(F.slice(pieces, F.lit(1), (part + lead).cast("int")), ""), F.lit(" \t\n\v\f\r"))
     rows = docs.where(copies > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
-    return rows.withColumn(text, F.when(F.col("copy") > full, first_words).otherwise(F.col(text)))
+    mixed = rows.withColumn(text, F.when(F.col("copy") > full, first_words).otherwise(F.col(text)))
+    return mixed.withColumn("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else mixed
