@@ -91,6 +91,23 @@ class Template:
         return int(np.minimum(np.bincount(at[self.values[at] == words], minlength=len(self.values)), self.counts).sum())
 
 
+    def stretches(self, words: np.ndarray) -> list[tuple[int, int]]:
+        """All of ``words``, and the ranges around each single occurrence of a word that they have more than once.
+
+        In a repeated notice no word is unique, but between its neighbours each occurrence is the only one.  The three
+        rarest of the words that the template has once are used, since a copy may lack one.
+        """
+        at = np.minimum(np.searchsorted(self.values, words), len(self.values) - 1)
+        held = np.flatnonzero((self.values[at] == words) & (self.counts[at] == 1))
+        often = np.bincount(at[held], minlength=len(self.values))
+        repeated = np.flatnonzero(often > 1)
+        out, reach = [(0, len(words))], len(self.words) + 4
+        for word in repeated[np.argsort(often[repeated], kind="stable")][:3]:
+            places = held[at[held] == word].tolist()
+            out += [(max(a + 1, p - reach), min(b, p + reach)) for a, p, b in zip([-1, *places], places, [*places[1:], len(words)])]
+        return out
+
+
 def _hashes(texts: list[str]) -> list[np.ndarray]:
     return [words.hashes()[a:b] for _, _, words in column_words(pa.array(texts, pa.string()), ALPHANUMERIC, lower=True)
             for a, b in zip(words.first[:-1], words.first[1:])]
@@ -158,9 +175,12 @@ def notices_in(words: np.ndarray, hints: np.ndarray, templates: list[Template],
             need = least * len(t.words)
             for lo, hi in _regions(own, len(t.words) + 4):
                 lo, hi = max(lo, a), min(hi, b)
-                if hi - lo >= need and t.shared(words[lo:hi]) >= need and len(p := align(words[lo:hi].tolist(), t.words)) >= need:
-                    first, last = lo + p[0][0], lo + p[-1][0]
-                    options.append((len(t.words) - 2 * len(p), last - first, first, last, t.name, len(p) / len(t.words)))
+                if hi - lo < need or t.shared(words[lo:hi]) < need:
+                    continue
+                for x, y in t.stretches(words[lo:hi]):
+                    if y - x >= need and len(p := align(words[lo + x:lo + y].tolist(), t.words)) >= need:
+                        first, last = lo + x + p[0][0], lo + x + p[-1][0]
+                        options.append((len(t.words) - 2 * len(p), last - first, first, last, t.name, len(p) / len(t.words)))
         taken: list[tuple[int, int]] = []
         for _, _, first, last, name, share in sorted(options):
             at = bisect.bisect(taken, (first, last))
