@@ -2,8 +2,8 @@
 
 Each paragraph earns points for its length and its commas and passes them to its ancestors, less to farther ones.  A
 container's points are discounted by the share of its text that is links; the best container is kept together with
-the siblings that belong to it.  Elements that never hold the article (menus, forms, adverts, comments and the like) take
-no part.
+the siblings that belong to it.  Elements that never hold the article (menus, footers, scripts and the like) take no part.
+Forms, and elements whose names speak of adverts, comments and the like, take part only if they turn out to hold the article.
 """
 
 from __future__ import annotations
@@ -22,16 +22,32 @@ BLOCKS = frozenset(
     "header hr html li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split())
 CONTENT = frozenset(["article", "main"])
 SKIPPED = frozenset(
-    "script style noscript template head title nav footer aside form button select textarea input iframe object svg canvas dialog menu audio video".split())
-SKIPPED_ROLES = frozenset("navigation banner contentinfo complementary search alert alertdialog dialog menu menubar form".split())
+    "script style noscript template head title nav footer aside button select textarea input iframe object svg canvas dialog menu audio video".split())
+SKIPPED_ROLES = frozenset("navigation banner contentinfo complementary search alert alertdialog dialog menu menubar".split())
 # Words in class names and ids that mark what is not the article.
 SKIPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar nav navbar navigation menu breadcrumb breadcrumbs "
     "footer masthead comment comments disqus notice notices cookie cookies consent gdpr newsletter subscribe subscription signup login popup modal "
     "share sharing social related recommended widget pagination pager toolbar disclaimer".split())
+# Readers' comments are often longer than the article.
+COMMENTS = re.compile(r"(?:^|\s)(?:comments?|disqus)(?![a-z])", re.IGNORECASE)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
 
+def _names(attrs: dict[str, str | None]) -> str:
+    return f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
+
+
+def _is_doubtful(tag: str, attrs: dict[str, str | None]) -> bool:
+    """Whether an element looks like one without the article, by its names or as a form."""
+    return tag == "form" or (attrs.get("role") or "").lower() == "form" or any(x.lower() in SKIPPED_NAMES for x in _NAME_PARTS.findall(_names(attrs)))
+
+
+def _worth(text: str, links: int) -> float:
+    """A block's points."""
+    return (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - links / len(text))
+
+
 class _Page(HTMLParser):
     """Elements as parallel lists, in document order, and the blocks of text they hold."""
 
@@ -41,17 +57,16 @@ class _Page(HTMLParser):
         self.open = [0]
         self.skip_from = 0   # depth of the outermost skipped element that is open; 0: none
         self.links = 0       # open <a> elements
-        self.blocks: list[tuple[int, str, int]] = []
-        self.parts: list[str] = []
-        self.linked = 0
+        self.doubtful: dict[int, bool] = {}  # whether it is one of comments
+        self.content: list[int] = []         # articles and mains whose names raise no doubt
+        self.blocks: list[tuple[int, list[tuple[int, str, int]]]] = []
+        self.parts: list[tuple[int, str, int]] = []  # element, text, characters within links
 
     def _flush(self) -> None:
         if self.parts:
-            text = " ".join("".join(self.parts).split())
-            if text:
-                holder = next(i for i in reversed(self.open) if self.tag[i] in BLOCKS or not i)
-                self.blocks.append((holder, text, min(self.linked, len(text))))
-            self.parts, self.linked = [], 0
+            holder = next(i for i in reversed(self.open) if self.tag[i] in BLOCKS or not i)
+            self.blocks.append((holder, self.parts))
+            self.parts = []
 
     def _close(self, depth: int) -> None:
         """Close the open elements from ``depth`` on."""
@@ -74,10 +89,7 @@ class _Page(HTMLParser):
             return True
         if tag == "header":
             return not any(self.tag[i] in CONTENT for i in self.open)
-        if tag in CONTENT or tag in ("html", "body"):
-            return False
-        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
-        return any(x.lower() in SKIPPED_NAMES for x in _NAME_PARTS.findall(names)) or "display:none" in (attrs.get("style") or "").replace(" ", "")
+        return tag not in CONTENT and tag not in ("html", "body") and "display:none" in (attrs.get("style") or "").replace(" ", "")
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -98,6 +110,12 @@ class _Page(HTMLParser):
         self.links += tag == "a"
         if not self.skip_from and self._is_skipped(tag, named):
             self.skip_from = len(self.open) - 1
+        if not self.skip_from and tag not in ("html", "body"):
+            doubtful = _is_doubtful(tag, named)
+            if tag in CONTENT:
+                self.content += [] if doubtful else [self.open[-1]]
+            elif doubtful:
+                self.doubtful[self.open[-1]] = bool(COMMENTS.search(_names(named)))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -107,28 +125,74 @@ class _Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.skip_from:
-            self.parts.append(data)
-            if self.links:
-                self.linked += len(data)
+            self.parts.append((self.open[-1], data, len(data) if self.links else 0))
 
     def close(self) -> None:
         super().close()
         self._flush()
 
+    def _without(self) -> list[bool]:
+        """Whether each element lies in a doubtful one that does not hold the article.
+
+        It does with the article or main that has most points, or, unless such a one stands beside it, with more than half of
+        the page's points; comments do with all of them only.
+        """
+        if not self.doubtful:
+            return [False] * len(self.tag)
+        points = [0.0] * len(self.tag)
+        for _, parts in self.blocks:
+            if text := "".join(data for _, data, _ in parts).strip():
+                each = _worth(text, min(sum(links for _, _, links in parts), len(text))) / sum(len(data) for _, data, _ in parts)
+                for i, data, _ in parts:
+                    points[i] += each * len(data)
+        for i in range(len(points) - 1, 0, -1):
+            points[self.parent[i]] += points[i]
+
+        def above(i: int) -> list[int]:
+            out = [i]
+            while i > 0:
+                i = self.parent[i]
+                out.append(i)
+            return out
+
+        best = [max(own, key=points.__getitem__) for tag in CONTENT if (own := [i for i in self.content if self.tag[i] == tag and points[i]])]
+        lifted = {i for b in best for i in above(b)}
+        # Each best one with the doubtful element around it, within which it stands beside others.
+        around = [(b, next((i for i in above(b) if i in self.doubtful), 0)) for b in best]
+        for i, comments in self.doubtful.items():
+            if points[i] > (0.999 if comments else 0.5) * points[0]:
+                over = above(i)
+                if all(b in over or d not in over for b, d in around):
+                    lifted.add(i)
+        out = [False] * len(points)
+        for i in range(1, len(points)):
+            out[i] = out[self.parent[i]] or i in self.doubtful and i not in lifted
+        return out
+
+    def texts(self) -> list[tuple[int, str, int]]:
+        """Blocks that may belong to the article: holder, text, and characters within links."""
+        without, out = self._without(), []
+        for holder, parts in self.blocks:
+            parts = [p for p in parts if not without[p[0]]]
+            if text := " ".join("".join(data for _, data, _ in parts).split()):
+                out.append((holder, text, min(sum(links for _, _, links in parts), len(text))))
+        return out
+
 
 def main_text(html: str | None) -> str:
     """The article of one page; an empty string if it has none."""
     page = _Page()
     page.feed(html or "")
     page.close()
-    if not page.blocks:
+    blocks = page.texts()
+    if not blocks:
         return ""
     n = len(page.tag)
     points, chars, linked = [0.0] * n, [0] * n, [0] * n
-    for holder, text, links in page.blocks:
+    for holder, text, links in blocks:
         chars[holder] += len(text)
         linked[holder] += links
-        worth = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - links / len(text))
+        worth = _worth(text, links)
         at = page.parent[holder] if page.tag[holder] in ("p", "pre", "li", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6") else holder
         share = 1.0
         while at >= 0 and share > 0.1:
@@ -151,7 +215,7 @@ def main_text(html: str | None) -> str:
             light = linked[i] < 0.3 * chars[i]
             same = page.tag[i] == page.tag[best] and page.label[i] == page.label[best] and score[i] >= 0.2 * score[best]
             kept[i] = light and (same or page.tag[best] not in CONTENT and page.tag[i] in ("p", "h1", "h2", "pre", "blockquote"))
-    return "\n\n".join(text for holder, text, _ in page.blocks if kept[holder])
+    return "\n\n".join(text for holder, text, _ in blocks if kept[holder])
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", keep: list[str] | None = None) -> DataFrame:
