@@ -26,7 +26,8 @@ PIECE_MODEL, BYTE_RANKS = "piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken"
 # How the rank file's vocabulary splits text before merging.
 BYTE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MIN_WORDS = 50
-BAND = 5.0
+# Chosen by both errors: bad texts kept and good texts rejected.  Below it, each bad text more costs five good ones.
+BAND = 3.0
 LEAST_GROUP = 200
 CACHED_WORDS = 400_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
