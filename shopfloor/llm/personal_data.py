@@ -4,6 +4,9 @@ Emails, IP addresses, card numbers and phone numbers follow fixed rules.  Beyond
 tokens are candidates on which simple labelers vote: by shape, by a gazetteer of words that introduce such values, and by
 context.  Expectation-maximisation estimates from the votes alone how reliable each labeler is and how likely each candidate is
 personal; a naive Bayes classifier over the candidates' own features learns from those probabilities and decides.
+
+Short digit chains and tokens, and account numbers in the international form, are candidates too if their shape or the words
+before them speak for it and no more speaks against it.  They are far more common, so they have a model of their own.
 """
 
 from __future__ import annotations
@@ -27,14 +30,26 @@ IP_PARTS = r"^(0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.|$)){4}$"
 DIGITS = rf"[0-9][0-9{_SEP}]++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 SECRET = r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z])[A-Za-z0-9_/+-]{24,}+"
+SHORT_SECRET = SECRET.replace("{24,}+", "{8,}+")
+IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[0-9]{1,3})?(?![A-Za-z0-9])"
+ACCESS_KEY = "(?=[A-Z]*[0-9])(?=[0-9]*[A-Z])[A-Z0-9]{20}"
 
 # Words that introduce secrets and account numbers.
 SECRET_WORDS = ("token", "key", "apikey", "secret", "password", "passwd", "pwd", "bearer", "credential", "auth")
 NUMBER_WORDS = ("card", "visa", "mastercard", "account", "iban", "credit", "debit", "konto", "karte", "carte", "compte", "tarjeta", "cuenta")
 
+# What may stand between such a word and its value.
+_BETWEEN = r"(?:[^A-Za-z0-9]{1,4}(?:number|numero|nummer|num|no|nr|id|code|is|ist|es|est)(?![A-Za-z])){0,2}[^A-Za-z0-9]{0,4}"
+
+
+def _introduced(words: tuple[str, ...]) -> str:
+    return rf"(?i)(?<![A-Za-z])({'|'.join(words)})(?:number|nummer|nr|no|s)?(?![A-Za-z]){_BETWEEN}"
+
+
 _SPANS = "array<struct<start: int, end: int, value: string, before: string>>"
 _VOTES = ("shape", "gazetteer", "context")
 _FEATURES = ("kind", "size", "word", "mark", "mix")
+_SHORT = {"short number": "number", "iban": "number", "short secret": "secret"}
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -61,12 +76,21 @@ def _passes_luhn(digits: Column) -> Column:
     return F.aggregate(doubled, F.lit(0), lambda total, x: total + x - F.when(x > 9, 9).otherwise(0)) % 10 == 0
 
 
+def _passes_iban(value: Column) -> Column:
+    """Whether the check digits of an international account number are right: modulo 97, with letters as 10 to 35."""
+    plain = F.regexp_replace(value, "[^A-Z0-9]", "")
+    moved = F.concat(plain.substr(F.lit(5), F.length(plain)), F.left(plain, F.lit(4)))
+    codes = F.transform(F.sequence(F.lit(1), F.length(moved)), lambda i: F.ascii(moved.substr(i, F.lit(1))))
+    return F.aggregate(codes, F.lit(0), lambda rest, c: F.when(c < 65, rest * 10 + c - 48).otherwise(rest * 100 + c - 55) % 97) == 1
+
+
 def _fixed_spans(text: Column) -> dict[str, Column]:
-    """Matches of each kind, and under ``number`` the digit chains of card length that are no card."""
+    """Matches of each kind, under ``number`` the digit chains of card length that are no card, and the shorter and longer values."""
     plain = F.translate(text, _SEP + _DOT, "??")
     dotted = F.regexp_replace(plain, r"(?<=[A-Za-z0-9-])\.(?=[A-Za-z0-9-])", _DOT)
     joined = F.regexp_replace(plain, r"(?<=[0-9])[\x20-](?=[0-9])", _SEP)
-    chains = F.filter(_matches(joined, DIGITS), lambda s: F.length(_digits(s["value"])).between(13, 19))
+    runs = _matches(joined, DIGITS)
+    chains = F.filter(runs, lambda s: F.length(_digits(s["value"])).between(13, 19))
     found = {
         "email": _matches(dotted, EMAIL),
         "ip": F.filter(_matches(plain, IP), lambda s: s["value"].rlike(IP_PARTS)),
@@ -74,11 +98,16 @@ def _fixed_spans(text: Column) -> dict[str, Column]:
         "phone": F.filter(_matches(plain, PHONE), lambda s: F.length(_digits(s["value"])).between(9, 15)),
         "number": F.filter(chains, lambda s: ~_passes_luhn(_digits(s["value"]))),
         "secret": _matches(plain, SECRET),
+        "short number": F.filter(runs, lambda s: F.length(_digits(s["value"])).between(8, 12) | F.length(_digits(s["value"])).between(20, 34)),
+        "iban": _matches(plain, IBAN),
+        "short secret": F.filter(_matches(plain, SHORT_SECRET), lambda s: F.length(s["value"]) < 24),
     }
     # A quick test that every text with such a value passes; most texts end there.
     long_chain = text.rlike(r"[0-9][0-9\x20-]{11,}[0-9]")
     worth = {"email": text.contains("@"), "ip": text.rlike(r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]"), "card": long_chain, "phone": text.contains("+"),
-             "number": long_chain, "secret": text.rlike(r"[A-Za-z0-9_/+-]{24}")}
+             "number": long_chain, "secret": text.rlike(r"[A-Za-z0-9_/+-]{24}"),
+             "short number": text.rlike(_introduced(NUMBER_WORDS) + "[0-9]"), "iban": text.rlike(r"[A-Z]{2}[0-9]{2}\x20?[A-Z0-9]{4}"),
+             "short secret": text.rlike(_introduced(SECRET_WORDS) + "[A-Za-z0-9_/+-]{8}") | text.rlike(rf"(?<![A-Za-z0-9]){ACCESS_KEY}(?![A-Za-z0-9])")}
     return {kind: F.when(worth[kind], spans).otherwise(F.array().cast(_SPANS)) for kind, spans in found.items()}
 
 
@@ -102,6 +131,26 @@ def _candidate(kind: str, span: Column) -> Column:
         F.when(word.isin(*SECRET_WORDS, *NUMBER_WORDS), word).otherwise("").alias("word"), mark.alias("mark"), share.alias("mix"))
 
 
+def _short_candidate(source: str, span: Column) -> Column:
+    """As :func:`_candidate`, for the values in ``_SHORT``."""
+    kind = _SHORT[source]
+    word = F.lower(F.regexp_extract(span["before"], _introduced(SECRET_WORDS if kind == "secret" else NUMBER_WORDS) + "$", 1))
+    mark = F.regexp_extract(span["before"], r"([=:\"'#(])\x20?$", 1)
+    letters = F.length(F.regexp_replace(span["value"], "[^A-Za-z]", ""))
+    if source == "iban":
+        shape = F.when(_passes_iban(span["value"]), 1).otherwise(-1)
+    elif kind == "secret":
+        shape = F.when(span["value"].rlike(f"^{ACCESS_KEY}$"), 1).when(span["value"].rlike("[-/_]{2}|^[A-Za-z]+[-_/]?[0-9]{1,4}$"), -1).otherwise(0)
+    else:
+        shape = F.when(_digits(span["value"]).rlike(r"^(.)\1+$|^(19|20)[0-9]{2}(0[1-9]|1[0-2])([0-2][0-9]|3[01])$"), -1).otherwise(0)
+    context = F.when(mark.isin("=", ":", '"', "'"), 1).when(span["before"].rlike(r"[0-9][\x20,;|]+$"), -1).otherwise(0)
+    return F.struct(
+        F.lit(source).alias("kind"), span["start"].alias("start"), span["end"].alias("end"),
+        shape.alias("shape"), F.when(word != "", 1).otherwise(0).alias("gazetteer"), context.alias("context"),
+        F.least(F.floor((span["end"] - span["start"]) / 4), F.lit(16)).cast("string").alias("size"),
+        word.alias("word"), mark.alias("mark"), F.floor(letters * 4 / (span["end"] - span["start"])).cast("string").alias("mix"))
+
+
 def _named(kind: str, span: Column) -> Column:
     return F.struct(F.lit(kind).alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
@@ -112,21 +161,26 @@ def _annotated(docs: DataFrame, text: str) -> DataFrame:
     found = _fixed_spans(whole)
     span_type = "array<struct<kind: string, start: int, end: int>>"
     fixed = F.concat(*(F.transform(found[k], functools.partial(_named, k)) for k in KINDS))
-    extra = F.concat(*(F.transform(found[k], functools.partial(_candidate, k)) for k in EXTRA_KINDS))
+    short = F.concat(*(F.transform(found[k], functools.partial(_short_candidate, k)) for k in _SHORT))
+    extra = F.concat(*(F.transform(found[k], functools.partial(_candidate, k)) for k in EXTRA_KINDS),
+                     F.filter(short, lambda c: (c["shape"] > 0) | ((c["gazetteer"] > 0) & (c["shape"] + c["context"] >= 0))))
     worth = whole.rlike("[0-9@]")
     return docs.withColumns({"_fixed": F.when(worth, fixed).otherwise(F.array().cast(span_type)), "_candidates": F.when(worth, extra)})
 
 
 @dataclass
 class SpanModel:
-    """Labeler reliabilities (share of right votes) and the classifier's log-odds by feature value."""
+    """Labeler reliabilities (share of right votes) and the classifier's log-odds by feature value; ``short`` judges short values."""
 
     reliability: dict[str, float]
     prior: float
     weights: dict[str, float]
+    short: SpanModel | None = None
 
     def score(self, candidate: Column) -> Column:
         """Log-odds that a candidate is personal."""
+        if self.short:
+            return F.when(candidate["kind"].isin(*_SHORT), self.short.score(candidate)).otherwise(SpanModel(self.reliability, self.prior, self.weights).score(candidate))
         if not self.weights:
             return F.lit(self.prior)
         table = F.create_map(*(F.lit(x) for pair in self.weights.items() for x in pair))
@@ -142,6 +196,12 @@ def fit_span_model(docs: DataFrame, text: str = "text", rounds: int = 50) -> Spa
     rows = _annotated(docs.select(text), text).select(F.explode("_candidates").alias("c")).groupBy(
         *(F.col("c")[x].alias(x) for x in (*_VOTES, *_FEATURES))).agg(F.count("*").alias("n")).collect()
     rows = sorted(rows, key=str)
+    model = _fit([r for r in rows if r.kind not in _SHORT], rounds)
+    model.short = _fit([r for r in rows if r.kind in _SHORT], rounds)
+    return model
+
+
+def _fit(rows: list, rounds: int) -> SpanModel:
     if not rows:
         return SpanModel({}, -10.0, {})
     right, share = dict.fromkeys(_VOTES, 0.8), 0.5
@@ -175,7 +235,10 @@ def find_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") ->
     kind and start; added ones are candidates (number, secret) that the model takes for personal.  Null texts count as empty and
     have neither.  Input columns named like the results are replaced.
     """
-    plain = F.transform(F.filter("_candidates", lambda c: model.score(c) > 0), lambda c: F.struct(c["kind"].alias("kind"), c["start"].alias("start"), c["end"].alias("end")))
+    def kind(name: Column) -> Column:
+        return F.when(name.isin(*(k for k, v in _SHORT.items() if v == "number")), "number").when(name == "short secret", "secret").otherwise(name)
+
+    plain = F.transform(F.filter("_candidates", lambda c: model.score(c) > 0), lambda c: F.struct(kind(c["kind"]).alias("kind"), c["start"].alias("start"), c["end"].alias("end")))
     added = F.coalesce(plain, F.array().cast("array<struct<kind: string, start: int, end: int>>"))
     return _annotated(docs, text).withColumn("fixed_spans", F.col("_fixed")).withColumn("added_spans", added).drop("_fixed", "_candidates")
 
