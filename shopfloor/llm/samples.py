@@ -18,3 +18,23 @@ def hash_sample(docs: DataFrame, rows: int, key: str = "doc_id") -> DataFrame:
         return docs
     bound = int((rows / total) * 2**31)
     return docs.where(F.pmod(F.xxhash64(F.lit(7), key), F.lit(2**31)) < bound)
+
+
+def even_sample(rows: DataFrame, most: int, label: str, group: str, key: str) -> tuple[DataFrame, dict[tuple, int]]:
+    """About ``most`` rows of each label, chosen by a hash of their key, and the number of all rows by (label, group).
+
+    Groups take equal parts; one with fewer rows is taken whole, and the others share what it leaves.
+    """
+    sizes = {(r[label], r[group]): r.n for r in rows.groupBy(label, group).agg(F.count("*").alias("n")).collect()}
+    bounds = []
+    for value in {k[0] for k in sizes}:
+        own = sorted((n, g) for (v, g), n in sizes.items() if v == value)
+        left = most
+        for i, (n, g) in enumerate(own):
+            part = min(n, left / (len(own) - i))
+            left -= part
+            bounds.append((value, g, int(part / n * 2**31)))
+    kinds = f"_label {rows.schema[label].dataType.simpleString()}, _group {rows.schema[group].dataType.simpleString()}, _bound bigint"
+    limits = F.broadcast(rows.sparkSession.createDataFrame(bounds, kinds))
+    return rows.join(limits, (F.col(label) == F.col("_label")) & (F.col(group) == F.col("_group"))).where(
+        F.pmod(F.xxhash64(F.lit(7), key), F.lit(2**31)) < F.col("_bound")).select(*rows.columns), sizes

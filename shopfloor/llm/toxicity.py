@@ -6,11 +6,13 @@ give each word's probability of being toxic; a document's score is a logistic fu
 many doubtful words weigh less than one that is certain.
 
 Only documents are labelled.  A word of a toxic document counts as a toxic token when one of its features is far more
-frequent in toxic documents than in others; these token labels train the field.
+frequent in toxic documents than in others, among all documents or those of one language or source, and too much so for
+chance; these token labels train the field.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.llm.samples import hash_sample
+from shopfloor.llm.samples import even_sample
 from shopfloor.llm.words import ALPHANUMERIC, Words, code_points_before, column_words, mix
 
 BUCKETS = 1 << 20
@@ -106,17 +108,38 @@ def _without_copies(rows: list) -> list:
     return out
 
 
+def _telling(texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """Buckets in at least four toxic texts and over 15 times as frequent there as in others.
+
+    By chance, less than one of all buckets would be in so many toxic texts (Chernoff's bound on the binomial tail).
+    """
+    buckets = [np.unique(t) for t in texts]
+    seen = [np.bincount(np.concatenate([np.zeros(0, np.int64), *(b for b, t in zip(buckets, toxic) if t == label)]).astype(np.int64), minlength=BUCKETS) for label in (0, 1)]
+    found = np.flatnonzero(seen[1] >= 4)
+    other, own, share = seen[0][found], seen[1][found], toxic.mean()
+    if not 0 < share < 1:
+        return found[:0]
+    part = own / (own + other)
+    chance = own * np.log(part / share) + np.where(other > 0, other * np.log(np.maximum(1 - part, 1e-12) / (1 - share)), 0)
+    lift = (own / toxic.sum()) / ((other + 0.5) / (len(toxic) - toxic.sum()))
+    return found[(lift > 15) & (chance > np.log(max(2, np.count_nonzero(seen[0] + seen[1]))))]
+
+
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id", text: str = "text",
-          sample_rows: int = SAMPLE_ROWS, steps: int = 40, rate: float = 0.5) -> SpanTagger:
+          sample_rows: int = SAMPLE_ROWS, steps: int = 40, rate: float = 0.5, groups: tuple[str, ...] = ("lang", "source")) -> SpanTagger:
     """Fit the field on about ``sample_rows`` toxic and as many other labelled documents, each read whole.
 
-    Tasks turn the sampled texts into feature buckets; only those reach the driver, and near copies in the sample count once.  The document scores are calibrated for
-    the share of toxic documents among all labelled ones.
+    Tasks turn the sampled texts into feature buckets; only those reach the driver, and near copies in the sample count once.  Small groups, by
+    the columns in ``groups`` that there are, enter the sample whole, and large ones share the rest.  The document scores are calibrated
+    for the shares of groups and toxic documents among all labelled ones.
     """
     known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).where("key is not null and label in (0, 1)").distinct()
+    views = [F.xxhash64(F.col(c)).alias(f"view{i}") for i, c in enumerate(c for c in groups if c in docs.columns)]
+    grouped = docs.select(F.col(key).alias("key"), F.xxhash64(F.lit(0), *(c for c in groups if c in docs.columns)).alias("group")).join(known, "key").distinct()
     # Both samples are bounded by sample_rows, so they fit a broadcast.
-    chosen = hash_sample(known.where("label = 1"), sample_rows, "key").union(hash_sample(known.where("label = 0"), sample_rows, "key"))
-    rates = {r.label: r.n for r in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    chosen, rates = even_sample(grouped, sample_rows, "label", "group", "key")
+
+    held = ["key", "label", "group", *(f"view{i}" for i in range(len(views)))]
 
     def features(batches):
         for batch in batches:
@@ -126,12 +149,12 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "
                 for a, b in zip(words.first[:-1], words.first[1:]):
                     own = starts[np.searchsorted(starts, a):np.searchsorted(starts, b)] - a
                     rows.append((np.ascontiguousarray(buckets[:, a:b]).tobytes(), own.astype(np.int32).tobytes()))
-            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("label"), pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.binary())],
-                                             names=["key", "label", "buckets", "starts"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in held), pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.binary())],
+                                             names=[*held, "buckets", "starts"])
 
-    sample = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key").select(
-        F.xxhash64("key", "text").alias("key"), "label", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-        features, "key bigint, label int, buckets binary, starts binary")
+    sample = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), *views, F.xxhash64(F.lit(0), *(c for c in groups if c in docs.columns)).alias("group")).join(
+        F.broadcast(chosen), ["key", "group"]).select(F.xxhash64("key", "text").alias("key"), *held[1:], F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
+        features, ", ".join([*(f"{c} {'int' if c == 'label' else 'bigint'}" for c in held), "buckets binary, starts binary"]))
     rows = _without_copies(sorted(sample.collect(), key=lambda r: (r.key, r.label)))
     model = SpanTagger()
     toxic = np.array([r.label for r in rows], dtype=np.int64)
@@ -145,12 +168,14 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "
     starts = np.concatenate([np.frombuffer(r.starts, np.int32) + a for r, a in zip(rows, first)]).astype(np.int64)
     owner = np.repeat(np.arange(len(rows)), np.diff(first))
 
-    seen = [np.zeros(BUCKETS), np.zeros(BUCKETS)]
-    for text_buckets, is_toxic in zip(texts, toxic):
-        seen[is_toxic][np.unique(text_buckets)] += 1
-    n_toxic = toxic.sum()
-    lift = (seen[1] / n_toxic) / ((seen[0] + 0.5) / (len(rows) - n_toxic))
-    telling = (seen[1] >= max(4, 0.03 * n_toxic)) & (lift > 15)
+    telling = np.zeros(BUCKETS, dtype=bool)
+    telling[_telling(texts, toxic)] = True
+    for view in held[3:]:
+        of = np.array([r[view] for r in rows])
+        own, counts = np.unique(of[toxic == 1], return_counts=True)
+        for value in own[counts >= 4]:
+            at = np.flatnonzero(of == value)
+            telling[_telling([texts[i] for i in at], toxic[at])] = True
     token = telling[buckets].any(axis=0) & (toxic[owner] == 1)
 
     used, inverse = np.unique(buckets, return_inverse=True)
@@ -178,7 +203,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "
     model.weights[used] = weights
     chance = model.marginals(weights[inverse].sum(axis=0) + model.bias, starts)[0]
     x = np.log(np.bincount(owner, weights=chance**2, minlength=len(rows)) + 1e-3)
-    balance = np.where(toxic == 1, rates[1] / n_toxic, rates[0] / (len(rows) - n_toxic))
+    sampled = Counter((r.label, r.group) for r in rows)
+    balance = np.array([rates[r.label, r.group] / sampled[r.label, r.group] for r in rows])
     balance = balance / balance.sum()
     slope, offset = 1.0, 0.0
     for _ in range(3000):
