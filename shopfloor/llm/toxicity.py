@@ -6,8 +6,8 @@ give each word's probability of being toxic; a document's score is a logistic fu
 many doubtful words weigh less than one that is certain.
 
 Only documents are labelled.  A word of a toxic document counts as a toxic token when one of its features is far more
-frequent in toxic documents than in others, among all documents or those of one language or source, and too much so for
-chance; these token labels train the field.
+frequent in toxic documents than in others of the same languages and sources, and too much so for chance; these token
+labels train the field.
 """
 
 from __future__ import annotations
@@ -108,21 +108,25 @@ def _without_copies(rows: list) -> list:
     return out
 
 
-def _telling(texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """Buckets in at least four toxic texts and over 15 times as frequent there as in others.
+def _telling(texts: list[np.ndarray], toxic: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Buckets in at least four toxic texts and over 15 times as frequent there as in others of the same groups.
 
-    By chance, less than one of all buckets would be in so many toxic texts (Chernoff's bound on the binomial tail).
+    By chance, less than one of all buckets would be in so many toxic texts (Chernoff's bound on the binomial tail).  The
+    toxic share of a group counts as at most half, so that one with hardly any other texts still shows its insults.
     """
+    _, group = np.unique(groups, return_inverse=True)
+    shares = np.minimum(np.bincount(group, weights=toxic) / np.bincount(group), 0.5)[group]
     buckets = [np.unique(t) for t in texts]
-    seen = [np.bincount(np.concatenate([np.zeros(0, np.int64), *(b for b, t in zip(buckets, toxic) if t == label)]).astype(np.int64), minlength=BUCKETS) for label in (0, 1)]
-    found = np.flatnonzero(seen[1] >= 4)
-    other, own, share = seen[0][found], seen[1][found], toxic.mean()
-    if not 0 < share < 1:
-        return found[:0]
+    every, size = np.concatenate(buckets), [len(b) for b in buckets]
+    seen = np.bincount(every, minlength=BUCKETS)
+    seen_toxic = np.bincount(every, weights=np.repeat(toxic, size), minlength=BUCKETS)
+    expected = np.bincount(every, weights=np.repeat(shares, size), minlength=BUCKETS)
+    found = np.flatnonzero((seen_toxic >= 4) & (expected > 0))
+    own, other, share = seen_toxic[found], (seen - seen_toxic)[found], (expected / np.maximum(seen, 1))[found]
     part = own / (own + other)
-    chance = own * np.log(part / share) + np.where(other > 0, other * np.log(np.maximum(1 - part, 1e-12) / (1 - share)), 0)
-    lift = (own / toxic.sum()) / ((other + 0.5) / (len(toxic) - toxic.sum()))
-    return found[(lift > 15) & (chance > np.log(max(2, np.count_nonzero(seen[0] + seen[1]))))]
+    chance = own * np.log(part / share) + other * np.log(np.maximum(1 - part, 1e-12) / (1 - share))
+    lift = own / (other + 0.5) * (1 - share) / share
+    return found[(lift > 15) & (chance > np.log(np.count_nonzero(seen)))]
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id", text: str = "text",
@@ -134,13 +138,11 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "
     for the shares of groups and toxic documents among all labelled ones.
     """
     known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).where("key is not null and label in (0, 1)").distinct()
-    views = [F.xxhash64(F.col(c)).alias(f"view{i}") for i, c in enumerate(c for c in groups if c in docs.columns)]
-    grouped = docs.select(F.col(key).alias("key"), F.xxhash64(F.lit(0), *(c for c in groups if c in docs.columns)).alias("group")).join(known, "key").distinct()
+    group = F.xxhash64(F.lit(0), *(c for c in groups if c in docs.columns)).alias("group")
+    grouped = docs.select(F.col(key).alias("key"), group).join(known, "key").distinct()
     # Both samples are bounded by sample_rows, so they fit a broadcast.
     chosen, rates = even_sample(grouped, sample_rows, "label", "group", "key")
 
-    held = ["key", "label", "group", *(f"view{i}" for i in range(len(views)))]
-
     def features(batches):
         for batch in batches:
             rows = []
@@ -149,12 +151,12 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "
                 for a, b in zip(words.first[:-1], words.first[1:]):
                     own = starts[np.searchsorted(starts, a):np.searchsorted(starts, b)] - a
                     rows.append((np.ascontiguousarray(buckets[:, a:b]).tobytes(), own.astype(np.int32).tobytes()))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in held), pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.binary())],
-                                             names=[*held, "buckets", "starts"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("key", "label", "group")), pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.binary())],
+                                             names=["key", "label", "group", "buckets", "starts"])
 
-    sample = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), *views, F.xxhash64(F.lit(0), *(c for c in groups if c in docs.columns)).alias("group")).join(
-        F.broadcast(chosen), ["key", "group"]).select(F.xxhash64("key", "text").alias("key"), *held[1:], F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-        features, ", ".join([*(f"{c} {'int' if c == 'label' else 'bigint'}" for c in held), "buckets binary, starts binary"]))
+    sample = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), group).join(F.broadcast(chosen), ["key", "group"]).select(
+        F.xxhash64("key", "text").alias("key"), "label", "group", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
+        features, "key bigint, label int, group bigint, buckets binary, starts binary")
     rows = _without_copies(sorted(sample.collect(), key=lambda r: (r.key, r.label)))
     model = SpanTagger()
     toxic = np.array([r.label for r in rows], dtype=np.int64)
@@ -169,13 +171,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "
     owner = np.repeat(np.arange(len(rows)), np.diff(first))
 
     telling = np.zeros(BUCKETS, dtype=bool)
-    telling[_telling(texts, toxic)] = True
-    for view in held[3:]:
-        of = np.array([r[view] for r in rows])
-        own, counts = np.unique(of[toxic == 1], return_counts=True)
-        for value in own[counts >= 4]:
-            at = np.flatnonzero(of == value)
-            telling[_telling([texts[i] for i in at], toxic[at])] = True
+    telling[_telling(texts, toxic, np.array([r.group for r in rows]))] = True
     token = telling[buckets].any(axis=0) & (toxic[owner] == 1)
 
     used, inverse = np.unique(buckets, return_inverse=True)
