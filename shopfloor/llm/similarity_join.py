@@ -3,8 +3,8 @@
 1. Documents with equal shingle sets form a class; only classes go on.
 2. Two sets at or above the threshold differ in few shingles.  When the hash range is cut into more segments than
    that, some segment is equal in both, so classes that share no equal segment cannot be linked.  Those that share one
-   only through a common passage are told apart by parity sketches, which never overstate how much two sets differ.
-   The rest are gathered into neighbourhoods.
+   only through a common passage are told apart by parity sketches, which never overstate how much two sets differ;
+   where very many share one, they are dealt out as pairs of blocks.  The rest are gathered into neighbourhoods.
 3. Neighbourhoods are packed into groups of bounded size; one above that size is dealt out as pairs of blocks.  Within
    a group, each class searches an inverted index for classes that reach the required overlap T: the short lists are
    merged, the long ones only probed by binary search for what the merge has left (DivideSkip).
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.llm.components import connected_components
@@ -27,9 +27,11 @@ from shopfloor.llm.words import NOT_SPACE, column_words, mix
 from shopfloor.session import cut_lineage
 
 GROUP_SHINGLES = 1_000_000
+BLOCK_WORK = 1 << 31  # sketch words read when all classes of a block are compared with each other
 _LEVEL_RATIO = 1.6
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LEVEL_BITS = np.uint64(63)  # the low bits of a signature hold its level
+_MEETING = ("level", "one", "two", "low", "high")  # classes equal in these are compared: a level, a set of classes, two of its blocks
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -109,6 +111,10 @@ class Segments:
         """Length of a parity sketch on a level, in 64-bit words: at least two bits for each shingle."""
         return 1 << max(0, math.ceil(math.log2(2 * _LEVEL_RATIO ** (level + 1) / 64)))
 
+    def block_classes(self, level: int) -> int:
+        """How many classes of a level one block holds."""
+        return max(1, math.isqrt(BLOCK_WORK // self.sketch_words(level)))
+
     def parity(self, shingles: np.ndarray) -> bytes:
         """Whether each bucket of hashes holds an odd number of shingles, for the highest level on which the set signs.
 
@@ -119,7 +125,7 @@ class Segments:
         return np.packbits(odd.astype(np.uint8)).tobytes()
 
     def near_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Edges that connect, within each run of rows equal in (one, two, level), all classes that may be linked.
+        """Edges that connect, within each run of rows equal in the columns of ``_MEETING``, all classes that may be linked.
 
         A class not within the level's difference of any leader becomes one.  Each class is tied to the leaders within
         twice that difference, so of two linked classes the later one is tied to the leader of the earlier.  Of leaders
@@ -128,9 +134,9 @@ class Segments:
         group, leaders, names = None, np.empty((0, 1), dtype=np.uint64), []
         for batch in batches:
             pairs = []
-            for one, two, level, own, parity in zip(*(batch.column(c).to_pylist() for c in ("one", "two", "level", "class", "parity"))):
-                if group != (one, two, level):
-                    group, names = (one, two, level), []
+            for own, parity, level, *rest in zip(*(batch.column(c).to_pylist() for c in ("class", "parity", *_MEETING))):
+                if group != (level, *rest):
+                    group, names = (level, *rest), []
                     differ, words = self.counts(level)[0], self.sketch_words(level)
                     leaders, part = np.empty((4, words), dtype=np.uint64), np.empty(4, dtype=np.int64)
                 sketch = np.bitwise_xor.reduce(np.frombuffer(parity, dtype=np.uint64).reshape(-1, words), axis=0)
@@ -148,6 +154,23 @@ class Segments:
             yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
 
+def meetings(shared: DataFrame, segments: Segments) -> DataFrame:
+    """Where the classes of distinct ``shared(signature, class)`` rows meet: any two with a common signature do at least once.
+
+    Copies share many segments, so signatures with the same classes on a level count once.  More classes than a block
+    holds are dealt into blocks, of which every two meet.
+    """
+    sets = shared.groupBy("signature").agg(
+        F.bit_xor(F.xxhash64("class")).alias("one"), F.bit_xor(F.xxhash64("class", F.lit(1))).alias("two"), F.count("*").alias("n"))
+    level = F.col("signature").bitwiseAND(F.lit(int(_LEVEL_BITS))).cast("int")
+    most = F.element_at(F.array(*(F.lit(segments.block_classes(i)) for i in range(int(_LEVEL_BITS) + 1))), F.col("level") + 1)
+    alike = shared.join(sets, "signature").select(level.alias("level"), "one", "two", "n", "class").distinct()
+    dealt = alike.withColumn("blocks", F.ceil(F.col("n") / most).cast("int")).withColumn(
+        "block", F.pmod(F.xxhash64("class", F.lit(2)), F.col("blocks")).cast("int"))
+    return dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("blocks = 1 or block <> other").select(
+        "level", "one", "two", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "class")
+
+
 def _key(docs: DataFrame, doc_id: str, text: str):
     """What finds a document again: its id, or for rows without one a hash of the text."""
     return F.coalesce(F.col(doc_id).cast("string"), F.concat(F.lit("#"), F.xxhash64(text).cast("string")))
@@ -263,17 +286,13 @@ def jaccard_groups(docs: DataFrame, width: int = 5, at_least: tuple[int, int] =
             if signatures:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(signatures).view(np.int64)), pa.array(np.concatenate(owners))], names=["signature", "class"])
 
-    together = Window.partitionBy("signature")
-    shared = source.select("text").mapInArrow(sign, "signature bigint, class bigint").withColumns(
-        {"least": F.min("class").over(together), "most": F.max("class").over(together)}).where("least <> most").select("signature", "class").distinct()
-    # Copies share many segments; signatures with the same classes on a level are looked at once.
-    alike = shared.select(
-        F.bit_xor(F.xxhash64("class")).over(together).alias("one"), F.bit_xor(F.xxhash64("class", F.lit(1))).over(together).alias("two"),
-        F.col("signature").bitwiseAND(F.lit(int(_LEVEL_BITS))).cast("int").alias("level"), "class").distinct()
+    signed = source.select("text").mapInArrow(sign, "signature bigint, class bigint")
+    several = signed.groupBy("signature").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least <> most").select("signature")
+    # Dealt by both columns, so that no task has to hold all rows of a signature.
+    shared = cut_lineage(signed.join(several, "signature").repartition("signature", "class").distinct(), "shared")
     parities = sketches.where("class is not null").groupBy("class").agg(F.min("parity").alias("parity"))
-    group = ["one", "two", "level"]
-    near = connected_components(alike.join(parities, "class").repartition(*group).sortWithinPartitions(*group, "class").mapInArrow(
-        lambda batches: Segments(numerator, denominator).near_pairs(batches), "a bigint, b bigint"))
+    near = connected_components(meetings(shared, Segments(numerator, denominator)).join(parities, "class").repartition(*_MEETING).sortWithinPartitions(
+        *_MEETING, "class").mapInArrow(lambda batches: Segments(numerator, denominator).near_pairs(batches), "a bigint, b bigint"))
 
     members = near.select(F.col("vertex").alias("class"), F.col("root").alias("near")).join(classes, "class").join(
         sketches.groupBy("class").agg(F.max("n_shingles").alias("size")), "class")
