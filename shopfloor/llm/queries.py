@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import decontamination, fertility, html_text, language_id, license_scan, mixing, personal_data, similarity_join, toxicity, warc
+from shopfloor.llm import decontamination, fertility, html_text, language_id, license_scan, mixing, personal_data, repeated_text, similarity_join, toxicity, warc
 from shopfloor.llm.samples import held_out
 from shopfloor.sources.tables import table_path
 
@@ -96,3 +96,9 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.train(docs.where(~held_out()), _table(spark, root, "labels").where(~held_out()))
     return toxicity.score_toxicity(docs, model, keep=["doc_id"]).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "spans")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: what is left once every passage of 400 bytes or more that occurs twice in the corpus is cut out."""
+    found = repeated_text.remove_repeats(_table(spark, root, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
