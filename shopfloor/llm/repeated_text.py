@@ -2,9 +2,9 @@
 
 A window is ``length`` consecutive bytes of one text; a byte goes if it lies in a window that also starts elsewhere.
 
-1. Windows are dealt by content.  The least hash among a window's short grams is the same wherever the window occurs, so
-   equal windows have equal keys.  Neighbouring windows with one key form a run; runs are the rows that are shuffled, about
-   one for 180 bytes.  Runs that occur whole more than once are settled by counting them.
+1. Windows are dealt by content.  The least hash among a window's grams of half its length is the same wherever the window
+   occurs, so equal windows have equal keys.  Neighbouring windows with one key form a run; runs are the rows that are
+   shuffled, about one for every quarter of a window.  Runs that occur whole more than once are settled by counting them.
 2. Where a key has different runs, they agree only in part.  Each task keeps a family of suffix arrays over the runs it was
    dealt: a new batch of suffixes is sorted, scanned against every level for equal beginnings, and becomes a level itself;
    levels of about equal size are merged, so there are never more than the logarithm of the batches.  Suffixes are
@@ -20,11 +20,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from shopfloor.llm.words import mix, text_blocks
 from shopfloor.session import cut_lineage
 
-GRAM = 32
 BLOCK_BYTES = 1 << 20
 TASK_WINDOWS = 2_000_000  # windows that one task indexes, about
 BATCH_WINDOWS = 1 << 16
@@ -78,8 +78,9 @@ def window_blocks(column: pa.Array, length: int) -> Iterator[tuple[int, np.ndarr
 def content_runs(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of windows with one key: key, first start, last start, digest of the windows, whether the run may repeat itself."""
     prints = Fingerprints(data)
-    grams = prints.of(GRAM)[:len(data) - GRAM + 1]
-    at = (sliding_least(grams & ~_LOW | np.arange(len(grams), dtype=np.uint64), length - GRAM + 1) & _LOW).astype(np.int64)[starts]
+    gram = length // 2
+    grams = prints.of(gram)[:len(data) - gram + 1]
+    at = (sliding_least(grams & ~_LOW | np.arange(len(grams), dtype=np.uint64), length - gram + 1) & _LOW).astype(np.int64)[starts]
     key = grams[at]
     first = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (np.diff(starts) > 1)]))
     last = np.concatenate([first[1:], [len(starts)]]) - 1
@@ -137,13 +138,13 @@ def _find_runs(length: int):
                 key, low, high, digest, several = content_runs(data, starts, length)
                 text = np.searchsorted(offsets, low, side="right") - 1
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("ref").take(pa.array(row + text)), *(pa.array(x.view(np.int64)) for x in (key, digest)), pa.array(low - offsets[text]), pa.array(high - offsets[text]), pa.array(several)],
+                    [batch.column("ref").take(pa.array(row + text)), *(pa.array(x.view(np.int64)) for x in (key, digest)), pa.array(low - offsets[text], pa.int32()), pa.array(high - offsets[text], pa.int32()), pa.array(several)],
                     names=["ref", "key", "digest", "low", "high", "several"])
     return run
 
 
-def _spread_runs(length: int):
-    """The fingerprints of each wanted run's windows, dealt to as many parts as its key needs."""
+def _spread_runs(length: int, ref_type: pa.DataType):
+    """The fingerprints of each wanted run's windows, dealt to as many parts as its key needs; ``starts`` is null where a run stays whole."""
     def run(batches):
         for batch in batches:
             for ref, text, wanted in zip(*(batch.column(c) for c in ("ref", "text", "wanted"))):
@@ -152,22 +153,26 @@ def _spread_runs(length: int):
                 for x in wanted.as_py():
                     count = x["high"] - x["low"] + 1
                     prints = np.concatenate([Fingerprints(data[x["low"] + i:x["low"] + min(i + BLOCK_BYTES, count) + length - 1]).of(length)[:min(BLOCK_BYTES, count - i)] for i in range(0, count, BLOCK_BYTES)])
+                    if x["parts"] == 1:
+                        rows.append((ref.as_py(), x["key"], 0, x["low"], prints.tobytes(), None))
+                        continue
                     part = prints % np.uint64(x["parts"])
-                    for p in np.unique(part) if x["parts"] > 1 else [0]:
+                    for p in np.unique(part):
                         own = np.flatnonzero(part == p)
-                        rows.append((ref.as_py(), x["key"], int(p), prints[own].tobytes(), (own + x["low"]).astype(np.int64).tobytes()))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.int64(), pa.int64(), pa.binary(), pa.binary()))], names=["ref", "key", "part", "prints", "starts"])
+                        rows.append((ref.as_py(), x["key"], int(p), x["low"], prints[own].tobytes(), own.astype(np.int32).tobytes()))
+                kinds = (ref_type, pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=["ref", "key", "part", "low", "prints", "starts"])
     return run
 
 
-def _match_runs(length: int):
+def _match_runs(length: int, ref_type: pa.DataType):
     """Spans of repeated windows among all runs of a partition."""
     def run(batches):
         family, refs, starts, sizes, waiting = IndexFamily(), [], [], [], []
         for batch in batches:
-            for ref, prints, places in zip(*(batch.column(c).to_pylist() for c in ("ref", "prints", "starts"))):
+            for ref, low, prints, places in zip(*(batch.column(c).to_pylist() for c in ("ref", "low", "prints", "starts"))):
                 refs.append(ref)
-                starts.append(np.frombuffer(places, dtype=np.int64))
+                starts.append((low, places))
                 waiting.append(np.frombuffer(prints, dtype=np.uint64))
                 sizes.append(len(waiting[-1]))
                 if sum(map(len, waiting)) >= BATCH_WINDOWS:
@@ -178,18 +183,23 @@ def _match_runs(length: int):
         repeated, at = family.repeated(), 0
         for i in range(0, len(refs), 10_000):
             found = []
-            for ref, own, size in zip(refs[i:i + 10_000], starts[i:i + 10_000], sizes[i:i + 10_000]):
-                own, at = own[repeated[at:at + size]], at + size
+            for ref, (low, places), size in zip(refs[i:i + 10_000], starts[i:i + 10_000], sizes[i:i + 10_000]):
+                hit, at = np.flatnonzero(repeated[at:at + size]), at + size
+                own = low + (hit if places is None else np.frombuffer(places, dtype=np.int32)[hit])
                 if len(own):
                     edges = np.flatnonzero(np.diff(own) > 1)
                     found += zip([ref] * (len(edges) + 1), own[np.concatenate([[0], edges + 1])].tolist(), (own[np.concatenate([edges, [len(own) - 1]])] + length).tolist())
-            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], t) for k, t in enumerate((pa.string(), pa.int64(), pa.int64()))], names=["ref", "start", "end"])
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], t) for k, t in enumerate((ref_type, pa.int32(), pa.int32()))], names=["ref", "start", "end"])
     return run
 
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    """(ref, start, end) of repeated passages in ``texts(ref, text)``, in bytes; spans of a text may overlap."""
-    runs = cut_lineage(texts.mapInArrow(_find_runs(length), "ref string, key bigint, digest bigint, low bigint, high bigint, several boolean"), "runs")
+    """(ref, start, end) of repeated passages in ``texts(row, ref, text)``, in bytes; spans of a text may overlap.
+
+    ``ref`` tells texts apart.  ``row`` is not used; it goes along so that a later join of whole rows can reuse the shuffle.
+    """
+    ref, ref_type = texts.schema["ref"].dataType.simpleString(), to_arrow_type(texts.schema["ref"].dataType)
+    runs = cut_lineage(texts.select("ref", "text").mapInArrow(_find_runs(length), f"ref {ref}, key bigint, digest bigint, low int, high int, several boolean"), "runs")
     same = runs.groupBy("key", "digest").agg(F.count("*").alias("n"), F.max("several").alias("several"), F.min(F.struct("ref", "low", "high")).alias("one"))
     same = cut_lineage(same, "same-runs")
     single = F.col("n") == 1
@@ -199,8 +209,9 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     tasks = int((mixed.agg(F.sum("windows")).first()[0] or 0) // TASK_WINDOWS) + int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = same.join(mixed, "key").groupBy(F.col("one.ref").alias("ref")).agg(
         F.collect_list(F.struct("key", "parts", F.col("one.low").alias("low"), F.col("one.high").alias("high"))).alias("wanted"))
-    partly = texts.join(wanted, "ref").select("ref", "text", "wanted").mapInArrow(_spread_runs(length), "ref string, key bigint, part bigint, prints binary, starts binary").repartition(tasks, "key", "part").mapInArrow(
-        _match_runs(length), "ref string, start bigint, end bigint")
+    partly = texts.join(wanted, "ref").select("row", "ref", "text", "wanted").mapInArrow(
+        _spread_runs(length, ref_type), f"ref {ref}, key bigint, part bigint, low int, prints binary, starts binary").repartition(tasks, "key", "part").mapInArrow(
+        _match_runs(length, ref_type), f"ref {ref}, start int, end int")
     whole = runs.join(same.where(~single).select("key", "digest"), ["key", "digest"], "left_semi").select("ref", F.col("low").alias("start"), (F.col("high") + length).alias("end"))
     return whole.union(partly)
 
@@ -234,9 +245,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, doc_id: str = "doc_id", t
     have the names of the results.
     """
     keep = [doc_id] if keep is None else keep
-    ref = F.concat_ws(":", F.col(doc_id).cast("string"), F.xxhash64(text).cast("string"))
+    ref = F.struct(F.col(doc_id).alias("id"), F.hash(text).alias("text"))
     rows = docs.select(F.struct(*keep).alias("row"), ref.alias("ref"), F.col(text).alias("text"))
-    spans = repeated_spans(rows.select("ref", "text"), length).groupBy("ref").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = repeated_spans(rows, length).groupBy("ref").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     span = "array<struct<start:bigint,end:bigint>>"
     kind = rows.schema["row"].dataType.simpleString()
     return rows.join(spans, "ref", "left").select("row", "text", "spans").mapInArrow(
