@@ -11,15 +11,22 @@ from shopfloor.sources.files import export_json, read_json
 from shopfloor.sources.tables import Tables
 
 
+BUSINESS = ("products", "customers", "purchases")
+ACCESS = ("roles", "permissions", "role_permissions")
+
+
+def first_load_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The tables that a first load writes."""
+    t = Tables(spark, root)
+    return {name: getattr(t, name) for name in BUSINESS + ACCESS}
+
+
 def seed_initial_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """First load of the business tables and access lookups into an empty
-    target store (a fresh folder by default); a second run writes nothing."""
-    t = Tables(spark, root)
+    target store (a fresh folder by default); a second run writes nothing, unless the first one broke off."""
+    tables = first_load_tables(spark, root)
     target = target or new_work_dir(spark, "seed_initial_load")
-    return SN.seed_tables(spark, target,
-                          {"products": t.products, "customers": t.customers, "purchases": t.purchases},
-                          {"roles": t.roles, "permissions": t.permissions, "role_permissions": t.role_permissions},
-                          names={"purchases": "sales"})
+    return SN.seed_tables(spark, target, {n: tables[n] for n in BUSINESS}, {n: tables[n] for n in ACCESS}, names={"purchases": "sales"})
 
 
 def export_business_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ from shopfloor.session import cut_lineage
 from shopfloor.sources.files import NULL_MARKER, export_csv, export_json, read_csv, read_json
 
 MANIFEST = "_manifest"
+JOURNAL = "_load_journal"
 EXPORT_VERSION = "1.0"
 
 
@@ -46,37 +47,75 @@ def _table_or_none(spark: SparkSession, path: str, schema: StructType) -> DataFr
         return None
 
 
+def _note_load(spark: SparkSession, target: str, event: str, name: str) -> None:
+    line = json.dumps({"event": event, "name": name, "at": dt.datetime.now(dt.timezone.utc).isoformat()})
+    spark.createDataFrame([(line,)], "value string").coalesce(1).write.mode("append").text(f"{target}/{JOURNAL}")
+
+
+def _noted_loads(spark: SparkSession, target: str) -> set[tuple[str, str]]:
+    """(event, name) of every entry in the target's load journal."""
+    try:
+        return {(e["event"], e["name"]) for e in (json.loads(r.value) for r in spark.read.text(f"{target}/{JOURNAL}").collect())}
+    except AnalysisException:
+        return set()
+
+
+def _complete_table(df: DataFrame, path: str) -> None:
+    """Append the rows of ``df`` that the table at ``path`` lacks, repeated rows by their number."""
+    there = _table_or_none(df.sparkSession, path, df.schema)
+    if there is None:
+        df.write.mode("append").parquet(path)
+        return
+    if not there.exceptAll(df).isEmpty():
+        raise ValueError(f"{path} holds rows of another load; load into a new folder")
+    cut_lineage(df.exceptAll(there), "missing").write.mode("append").parquet(path)
+
+
 def seed_tables(spark: SparkSession, target: str, business: dict[str, DataFrame],
                 access: dict[str, DataFrame], business_guard: str = "products",
                 access_guard: str = "roles", names: dict[str, str] | None = None) -> DataFrame:
-    """Idempotent first load into ``target``.
-
-    The business group is written only when the target's ``business_guard``
-    table is absent or empty, the access group only when ``access_guard`` is;
-    each guard decides its whole group.  The guard is written last, so a load that broke
-    off is taken up again: tables it left get the rows they lack.  ``names`` maps a source name to its
-    stored name (the sales table is stored as ``sales``).  Returns one row
-    per source table: ``table_name, loaded, rows_written``.
+    """Idempotent first load into ``target``, taken up again wherever it stopped.
+
+    A journal in the target notes when the load of a group begins, when each of its tables is whole, and when the group
+    is.  A group is loaded if it has begun but not ended, or if its guard table (``business_guard``, ``access_guard``) is
+    absent or empty; otherwise it is left as it is, edited rows included.  In a store without a journal, a group with a
+    table missing counts as unfinished.  Tables noted as whole are not touched again, the others get the rows they lack;
+    nothing is deleted, so a table to be completed that holds rows which its source lacks is an error.
+
+    ``names`` maps a source name to its stored name (the sales table is stored as ``sales``).  Returns one row per source
+    table: ``table_name, loaded, rows_written`` (the table's rows if its group was loaded, else 0).
     """
     names = names or {}
+    noted = _noted_loads(spark, target)
     rows = []
     for group, guard in ((business, business_guard), (access, access_guard)):
-        guard_src = next(k for k in group if names.get(k, k) == guard)
-        existing = _table_or_none(spark, f"{target}/{guard}", group[guard_src].schema)
-        load = existing is None or existing.isEmpty()
-        for name, df in sorted(group.items(), key=lambda item: item[0] == guard_src):
-            if load:
-                path = f"{target}/{names.get(name, name)}"
-                there = _table_or_none(spark, path, df.schema)
-                missing = df if there is None else cut_lineage(df.exceptAll(there), "missing")
-                missing.write.mode("append").parquet(path)
-                written = _count_rows(spark.read.schema(df.schema).parquet(path))
-                rows.append((name, True, written))
-            else:
-                rows.append((name, False, 0))
+        stored = {name: f"{target}/{names.get(name, name)}" for name in group}
+        there = {names.get(name, name): _table_or_none(spark, stored[name], df.schema) for name, df in group.items()}
+        begun, ended = ("begun", guard) in noted, ("ended", guard) in noted
+        unfinished = not ended and (begun or None in there.values())
+        if not unfinished and there[guard] is not None and not there[guard].isEmpty():
+            rows += [(name, False, 0) for name in group]
+            continue
+        if not begun:
+            _note_load(spark, target, "begun", guard)
+        for name, df in group.items():
+            if ended or ("whole", name) not in noted:
+                _complete_table(df, stored[name])
+                _note_load(spark, target, "whole", name)
+            rows.append((name, True, _count_rows(spark.read.schema(df.schema).parquet(stored[name]))))
+        _note_load(spark, target, "ended", guard)
     return spark.createDataFrame(rows, "table_name string, loaded boolean, rows_written bigint")
 
 
+def compare_store(spark: SparkSession, target: str, sources: dict[str, DataFrame], names: dict[str, str] | None = None) -> DataFrame:
+    """``table_name, row_count, matches`` for each source table: rows in the store, and whether they equal the source's."""
+    rows = []
+    for name, df in sources.items():
+        stored = spark.read.parquet(f"{target}/{(names or {}).get(name, name)}")
+        rows.append((name, _count_rows(stored), same_rows(stored, df)))
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, matches boolean")
+
+
 def export_tables(spark: SparkSession, tables: dict[str, DataFrame], out: str,
                   kind: str = "csv_export") -> DataFrame:
     """Headed CSV per table plus a manifest (date, type, tables, version) written last.

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from shopfloor.operators import maintenance as M
 from shopfloor.operators.approx import approx_quintile_scores
 from shopfloor.plans import streams
-from shopfloor.sources.snapshots import seed_tables
+from shopfloor.sources import snapshots
+from shopfloor.sources.snapshots import compare_store, seed_tables
 from shopfloor.sources.tables import Tables
 from tests.support import assert_same, spark_rows
 
@@ -76,3 +77,64 @@ def test_first_load_is_taken_up_after_a_crash(spark, tiny):
     for name, df in business.items():
         assert spark.read.parquet(f"{target}/{name}").count() == df.count()
     assert not any(r.loaded for r in seed_tables(spark, target, business, access).collect())
+
+
+class Stopped(Exception):
+    pass
+
+
+@pytest.fixture(scope="module")
+def small_load(spark):
+    """Two small groups of made-up tables, with repeated rows and nulls."""
+    business = {"products": spark.createDataFrame([(1, "a"), (2, None), (2, None)], "id bigint, name string"),
+                "customers": spark.createDataFrame([(1, "x")], "id bigint, name string"),
+                "purchases": spark.createDataFrame([(i % 5, None) for i in range(20)], "id bigint, name string")}
+    return business, {"roles": spark.createDataFrame([(1, "r")], "id bigint, name string"), "permissions": spark.createDataFrame([], "id bigint, name string")}
+
+
+@pytest.mark.parametrize("partly", [False, True])
+@pytest.mark.parametrize("stop", range(5))
+def test_a_load_ends_whole_wherever_it_stopped(spark, small_load, monkeypatch, stop, partly):
+    business, access = small_load
+    target, complete, seen = tempfile.mkdtemp(prefix="run-"), snapshots._complete_table, []
+
+    def stopping(df, path):
+        seen.append(path)
+        if len(seen) == stop + 1:
+            if partly:
+                df.limit(2).write.parquet(path)
+            raise Stopped
+        complete(df, path)
+
+    monkeypatch.setattr(snapshots, "_complete_table", stopping)
+    with pytest.raises(Stopped):
+        seed_tables(spark, target, business, access)
+    monkeypatch.setattr(snapshots, "_complete_table", complete)
+    seed_tables(spark, target, business, access)
+    assert all(r.matches for r in compare_store(spark, target, business | access).collect())
+
+
+def test_a_finished_store_keeps_its_edits(spark, small_load):
+    business, access = small_load
+    target = tempfile.mkdtemp(prefix="run-")
+    seed_tables(spark, target, business, access)
+    spark.createDataFrame([(9, "new")], "id bigint, name string").write.mode("append").parquet(f"{target}/customers")
+    assert not any(r.loaded for r in seed_tables(spark, target, business, access).collect())
+    assert spark.read.parquet(f"{target}/customers").count() == 2
+
+
+def test_a_store_without_a_journal_is_completed_if_a_table_is_missing(spark, small_load):
+    business, access = small_load
+    target = tempfile.mkdtemp(prefix="run-")
+    business["products"].write.parquet(f"{target}/products")
+    business["purchases"].limit(3).write.parquet(f"{target}/purchases")
+    seed_tables(spark, target, business, access)
+    assert all(r.matches for r in compare_store(spark, target, business | access).collect())
+
+
+def test_rows_of_another_load_are_not_mixed_in(spark, small_load):
+    business, access = small_load
+    target = tempfile.mkdtemp(prefix="run-")
+    spark.createDataFrame([(77, "other")], "id bigint, name string").write.parquet(f"{target}/purchases")
+    with pytest.raises(ValueError, match="another load"):
+        seed_tables(spark, target, business, access)
