@@ -16,25 +16,23 @@ from shopfloor.streaming.sources import latest_rows, table_stream, write_batches
 
 def _run_ledger(spark: SparkSession, root: str, work: str | None = None, files_per_batch: int | None = 64,
                pattern: str | None = None) -> DataFrame:
-    """Run the stock ledger stream over ``sale_requests`` and return its emitted rows."""
+    """Run the stock ledger stream over ``sale_requests`` and return the totals of all products."""
     t = Tables(spark, root)
     work = work or new_work_dir(spark, "stock_ledger")
     stream = table_stream(spark, root, "sale_requests", files_per_batch, pattern)
-    query = L.start_ledger(L.valid_request_stream(stream, t.products, t.customers), f"{work}/sink",
-                           f"{work}/checkpoint")
-    query.awaitTermination()
-    return spark.read.schema(L.OUTPUT_SCHEMA).parquet(f"{work}/sink")
+    L.start_ledger(L.valid_request_stream(stream, t.products, t.customers), f"{work}/ledger", f"{work}/checkpoint").awaitTermination()
+    return L.ledger_totals(spark, f"{work}/ledger")
 
 
-def stream_stock_ledger(spark: SparkSession, root: str) -> DataFrame:
+def stream_stock_ledger(spark: SparkSession, root: str, work: str | None = None, files_per_batch: int | None = 64) -> DataFrame:
     """Per product: accepted and rejected requests, accepted units and the balance."""
-    return L.ledger_totals(_run_ledger(spark, root)).select(
+    return _run_ledger(spark, root, work, files_per_batch).select(
         "product_id", "accepted_requests", "accepted_units", "rejected_requests", "stock")
 
 
 def stream_low_stock_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Products whose balance first fell to ten units or fewer through an accepted request."""
-    return (L.ledger_totals(_run_ledger(spark, root)).where(F.col("alert_seq").isNotNull())
+    return (_run_ledger(spark, root).where(F.col("alert_seq").isNotNull())
             .select("product_id", "alert_seq", "stock_after"))
 
 

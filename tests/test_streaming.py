@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import glob
+import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shopfloor.operators import admission as A
@@ -39,49 +43,48 @@ def _split(spark, src_root, table, parts, key):
     return folder
 
 
-def test_ledger_stream_equals_batch_admission_across_restart(spark, tiny):
-    t = Tables(spark, tiny)
-    folder = _split(spark, tiny, "sale_requests", 4, "seq")
-    work = tempfile.mkdtemp(prefix="run-")
-    stream = spark.readStream.schema(t.sale_requests.schema).option("maxFilesPerTrigger", 1).parquet(
-        f"{folder}/part000")
-    q = L.start_ledger(L.valid_request_stream(stream, t.products, t.customers), f"{work}/sink", f"{work}/cp")
-    q.awaitTermination()
-    full = (spark.readStream.schema(t.sale_requests.schema).option("maxFilesPerTrigger", 1)
-            .option("recursiveFileLookup", "true").parquet(folder))
-    q = L.start_ledger(L.valid_request_stream(full, t.products, t.customers), f"{work}/sink2", f"{work}/cp2")
-    q.awaitTermination()
-    got = L.ledger_totals(spark.read.schema(L.OUTPUT_SCHEMA).parquet(f"{work}/sink2"))
+def _batch_totals(t):
     valid = V.validate_sales(t.sale_requests, t.products, t.customers).where("valid")
+    after = F.col("available") - F.col("quantity")
     batch = A.admit(valid, t.products).groupBy("product_id").agg(
         F.count_if("accepted").alias("accepted_requests"),
         F.coalesce(F.sum(F.when(F.col("accepted"), F.col("quantity"))), F.lit(0)).alias("accepted_units"),
-        F.count_if(~F.col("accepted")).alias("rejected_requests"))
-    batch = batch.join(t.products.select("product_id", "stock"), "product_id").select(
+        F.count_if(~F.col("accepted")).alias("rejected_requests"),
+        F.min(F.when(F.col("accepted") & (after <= L.ALERT_LEVEL), F.struct("seq", after))).alias("alert"))
+    return batch.join(t.products.select("product_id", "stock"), "product_id").select(
         "product_id", "accepted_requests", "accepted_units", "rejected_requests",
-        (F.col("stock") - F.col("accepted_units")).alias("stock"))
-    assert_same(got.select(*batch.columns).collect(), batch.collect())
+        (F.col("stock") - F.col("accepted_units")).alias("stock"), "alert.*")
 
 
-def test_ledger_restart_resumes_without_double_counting(spark, tiny):
+@pytest.mark.parametrize("order", [(3, 2, 1, 0), (1, 0, 3, 2)])
+def test_ledger_equals_batch_admission_in_any_file_order_and_after_a_stop(spark, tiny, monkeypatch, order):
     t = Tables(spark, tiny)
-    folder = _split(spark, tiny, "sale_requests", 3, "seq")
-    work = tempfile.mkdtemp(prefix="run-")
+    folder, work = _split(spark, tiny, "sale_requests", 4, "seq"), tempfile.mkdtemp(prefix="run-")
+    for place, part in enumerate(order):  # the stream takes older files first
+        for file in glob.glob(f"{folder}/part{part:03d}/*.parquet"):
+            os.utime(file, (1_700_000_000 + 60 * place,) * 2)
 
-    def run(paths_glob):
+    def run():
         stream = (spark.readStream.schema(t.sale_requests.schema).option("maxFilesPerTrigger", 1)
-                  .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
-                  .parquet(paths_glob))
-        L.start_ledger(L.valid_request_stream(stream, t.products, t.customers), f"{work}/sink",
-                       f"{work}/cp").awaitTermination()
-
-    run(folder)
-    first = spark.read.schema(L.OUTPUT_SCHEMA).parquet(f"{work}/sink").count()
-    run(folder)
-    assert spark.read.schema(L.OUTPUT_SCHEMA).parquet(f"{work}/sink").count() == first
-    once = ST.stream_stock_ledger(spark, tiny)
-    again = L.ledger_totals(spark.read.schema(L.OUTPUT_SCHEMA).parquet(f"{work}/sink")).select(*once.columns)
-    assert_same(again.collect(), once.collect())
+                  .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(folder))
+        L.start_ledger(L.valid_request_stream(stream, t.products, t.customers), f"{work}/ledger", f"{work}/cp").awaitTermination()
+
+    write, written = L.write_version, []
+
+    def stopping(*args):
+        written.append(write(*args))
+        if len(written) == 2:  # the version is there, but the stream does not learn that it is done
+            raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(L, "write_version", stopping)
+    with pytest.raises(StreamingQueryException):
+        run()
+    run()
+    assert len(written) == 4
+    expected = _batch_totals(t).collect()
+    assert_same(L.ledger_totals(spark, f"{work}/ledger").collect(), expected)
+    run()
+    assert len(written) == 4
 
 
 def test_revenue_stream_equals_batch_with_late_rows(spark, tiny):
