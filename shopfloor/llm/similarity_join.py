@@ -23,10 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.llm.components import connected_components
+from shopfloor.llm.samples import hash_sample
 from shopfloor.llm.words import NOT_SPACE, column_words, mix
 from shopfloor.session import cut_lineage
 
 GROUP_SHINGLES = 1_000_000
+CROWD_SAMPLE = 2_000  # texts whose signatures show which ones very many share
+CROWD_CLASSES = 20  # classes of that sample from which on a signature is crowded
 BLOCK_WORK = 1 << 31  # sketch words read when all classes of a block are compared with each other
 _LEVEL_RATIO = 1.6
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -154,6 +157,31 @@ class Segments:
             yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
 
+def shared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct (signature, class) rows whose signature another class has too, or which are ``crowded``.
+
+    Rows come sorted by signature and class, all of a signature that is not crowded together.  One row is held back
+    until the next is known, so memory does not grow with a signature's classes.
+    """
+    def rows(signature, owner, kept):
+        return pa.RecordBatch.from_arrays([pa.array(signature[kept]), pa.array(owner[kept])], names=["signature", "class"])
+
+    held = (np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0, dtype=bool))
+    for batch in batches:
+        own = (batch.column("signature").to_numpy(), batch.column("class").to_numpy(), batch.column("crowded").to_numpy(zero_copy_only=False))
+        signature, owner, kept = (np.concatenate(x) for x in zip(held, own))
+        if not len(signature):
+            continue
+        new = np.concatenate([[True], (signature[1:] != signature[:-1]) | (owner[1:] != owner[:-1])])
+        signature, owner, kept = signature[new], owner[new], kept[new]
+        same = signature[1:] == signature[:-1]
+        kept[1:] |= same
+        kept[:-1] |= same
+        held = signature[-1:], owner[-1:], kept[-1:]
+        yield rows(signature[:-1], owner[:-1], kept[:-1])
+    yield rows(*held)
+
+
 def meetings(shared: DataFrame, segments: Segments) -> DataFrame:
     """Where the classes of distinct ``shared(signature, class)`` rows meet: any two with a common signature do at least once.
 
@@ -270,26 +298,36 @@ def jaccard_groups(docs: DataFrame, width: int = 5, at_least: tuple[int, int] =
     classes = sketches.where("class is not null").groupBy("class").agg(
         F.min("id").alias("least_id"), F.min("key").alias("key"), F.count("*").alias("copies"))
 
-    def sign(batches):
+    def sign(batches, crowds=np.empty(0, dtype=np.int64)):
         segments = Segments(numerator, denominator)
         for batch in batches:
             seen = set()
             signatures, owners = [], []
+
+            def packed():
+                all_ = np.concatenate(signatures).view(np.int64)
+                return pa.RecordBatch.from_arrays([pa.array(all_), pa.array(np.concatenate(owners)), pa.array(np.isin(all_, crowds))], names=["signature", "class", "crowded"])
+
             for shingles in shingle_sets(batch.column("text"), width):
                 if len(shingles) and (own := fingerprint(shingles)) not in seen:
                     seen.add(own)
                     signatures.append(segments.sign(shingles))
                     owners.append(np.full(len(signatures[-1]), own))
                     if len(signatures) == 500:
-                        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(signatures).view(np.int64)), pa.array(np.concatenate(owners))], names=["signature", "class"])
+                        yield packed()
                         signatures, owners = [], []
             if signatures:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(signatures).view(np.int64)), pa.array(np.concatenate(owners))], names=["signature", "class"])
-
-    signed = source.select("text").mapInArrow(sign, "signature bigint, class bigint")
-    several = signed.groupBy("signature").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least <> most").select("signature")
-    # Dealt by both columns, so that no task has to hold all rows of a signature.
-    shared = cut_lineage(signed.join(several, "signature").repartition("signature", "class").distinct(), "shared")
+                yield packed()
+
+    # Signatures are shuffled once and found in sorted runs.  Those that a sample shows to be shared by very many classes need
+    # no run to prove it, so their rows are dealt out evenly; any that the sample misses are found like all others.
+    signed = "signature bigint, class bigint, crowded boolean"
+    crowds = hash_sample(source, CROWD_SAMPLE, "key").select("text").mapInArrow(sign, signed).groupBy("signature").agg(
+        F.countDistinct("class").alias("n")).where(F.col("n") >= CROWD_CLASSES).select("signature").collect()
+    crowds = np.sort(np.array([x.signature for x in crowds], dtype=np.int64))
+    dealt_by = F.when(F.col("crowded"), F.xxhash64("signature", "class")).otherwise(F.col("signature"))
+    shared = cut_lineage(source.select("text").mapInArrow(lambda batches: sign(batches, crowds), signed).repartition(dealt_by).sortWithinPartitions(
+        "signature", "class").mapInArrow(shared_runs, "signature bigint, class bigint"), "shared")
     parities = sketches.where("class is not null").groupBy("class").agg(F.min("parity").alias("parity"))
     near = connected_components(meetings(shared, Segments(numerator, denominator)).join(parities, "class").repartition(*_MEETING).sortWithinPartitions(
         *_MEETING, "class").mapInArrow(lambda batches: Segments(numerator, denominator).near_pairs(batches), "a bigint, b bigint"))
