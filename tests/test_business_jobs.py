@@ -68,3 +68,21 @@ def test_restore_preview_names_each_difference(spark):
     live = spark.createDataFrame([(1, "a", None), (2, "B", None), (4, "d", 7)], "id bigint, name string, age int")
     assert_same(spark_rows(restore_preview({"people": saved}, {"people": live})),
                 [("people", 2, "revert", ["age", "name"]), ("people", 3, "return", []), ("people", 4, "remove", [])])
+
+
+def test_reorders_within_a_budget_equal_a_walk(spark):
+    from shopfloor.operators.inventory import reorder_within_budget
+    # Made-up reorders: id, stock, units sold, units to order, price in cents.
+    rows = [(1, 2, 8, 10, 1000), (2, 1, 4, 3, 250), (3, 0, 5, 900, 99), (4, 7, 9, 1, 1), (5, 3, 100, 40, 333), (6, 0, 1, 5, 2000)]
+    advised = spark.createDataFrame([(i, stock, order) for i, stock, _, order, _ in rows], "product_id bigint, current_stock bigint, recommended_order bigint")
+    velocity = spark.createDataFrame([(i, sold) for i, _, sold, _, _ in rows], "product_id bigint, quantity bigint")
+    products = spark.createDataFrame([(i, cents) for i, *_, cents in rows], "product_id bigint, cents bigint").selectExpr("product_id", "cast(cents / 100 as decimal(18,2)) as price")
+    left, expected = sum(order * cents for *_, order, cents in rows) // 2, []
+    for place, (i, _, _, order, cents) in enumerate(sorted(rows, key=lambda r: (r[1] / r[2], r[0]))):
+        ordered = order * cents <= left
+        left -= order * cents * ordered
+        expected.append((i, place + 1, order, order * cents, ordered, left))
+    got = reorder_within_budget(advised, velocity, products).collect()
+    assert sorted((r.product_id, r.position, r.recommended_order, int(r.cost * 100), r.ordered, int(r.budget_left * 100)) for r in got) == sorted(expected)
+    assert {r[4] for r in expected} == {True, False}
+    assert reorder_within_budget(advised.limit(0), velocity, products).collect() == []
