@@ -15,7 +15,7 @@ PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "
 ALLOWED_PYTHON = {"admit_sales", "approx_top_products", "category_forecast", "forecast_preview",
                   "history_and_forecast", "quadratic_sales_forecast", "forecast_total", "forecast_weekly",
                   "forecast_monthly", "sales_forecast", "forecast_backtest", "post_sale_requests",
-                  "forecast_bands"}
+                  "forecast_bands", "reorder_within_budget"}
 
 
 def _plan(df) -> str:
