@@ -60,6 +60,27 @@ def audit_access(requests: DataFrame, users: DataFrame, roles: DataFrame, grants
                     F.coalesce(F.col("_granted"), F.lit(False)).alias("allowed")))
 
 
+def right_size_roles(audited: DataFrame, users: DataFrame, roles: DataFrame, grants: DataFrame, permissions: DataFrame) -> DataFrame:
+    """For each active user with allowed requests in ``audited``, the role with fewest permissions that covers what was used.
+
+    Between roles of equal size the present one wins, then the lowest id.  Roles are a fixed lookup, so each user meets every
+    one that grants a permission the user has used.
+    """
+    pairs = granted_names(roles, grants, permissions).select("role_id", "permission").distinct()
+    sizes = pairs.groupBy("role_id").agg(F.count("*").alias("size"))
+    staff = users.where("is_active").join(F.broadcast(roles.select("role_id")), "role_id", "left_semi").select("user_id", "role_id")
+    used = audited.where("allowed").select("user_id", "permission").distinct().join(staff, "user_id")
+    number = used.groupBy("user_id").agg(F.count("*").alias("used_permissions"))
+    granted = F.broadcast(pairs.join(sizes, "role_id").withColumnRenamed("role_id", "other_id"))
+    covering = used.join(granted, "permission").groupBy("user_id", "role_id", "other_id", "size").agg(F.count("*").alias("covered")).join(
+        number, "user_id").where(F.col("covered") == F.col("used_permissions"))
+    present = F.col("other_id") == F.col("role_id")
+    return covering.groupBy("user_id", "role_id", "used_permissions").agg(
+        F.min_by("other_id", F.struct("size", ~present, "other_id")).alias("suggested_role_id"),
+        F.max(F.when(present, F.col("size") - F.col("used_permissions"))).alias("unused_permissions")).select(
+        "user_id", "role_id", "suggested_role_id", "used_permissions", "unused_permissions")
+
+
 def session_status(sessions: DataFrame, users: DataFrame, roles: DataFrame, as_of) -> DataFrame:
     """Valid: not expired at ``as_of`` and the user exists, is active and has a
     role; purgeable: expired before ``as_of``.  Expiry exactly at ``as_of`` is neither."""

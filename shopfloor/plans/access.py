@@ -43,6 +43,28 @@ def access_audit(spark: SparkSession, root: str) -> DataFrame:
         "request_id", "user_id", "permission", "allowed")
 
 
+def role_right_sizing(spark: SparkSession, root: str) -> DataFrame:
+    """The smallest role that covers what each active user did in the logged period, to withdraw rights not needed."""
+    t = Tables(spark, root)
+    lookups = (t.users, t.roles, t.role_permissions, t.permissions)
+    return X.right_size_roles(X.audit_access(t.access_requests, *lookups), *lookups)
+
+
+ROLE_RIGHT_SIZING_SQL = """
+WITH pairs AS (SELECT DISTINCT g.role_id, p.name AS permission
+               FROM role_permissions g JOIN roles r USING (role_id) JOIN permissions p USING (permission_id)),
+req AS (SELECT DISTINCT ON (request_id) * FROM access_requests ORDER BY request_id),
+used AS (SELECT DISTINCT u.user_id, u.role_id, q.permission FROM req q JOIN users u USING (user_id)
+         JOIN pairs ON pairs.role_id = u.role_id AND pairs.permission = q.permission WHERE u.is_active),
+per AS (SELECT user_id, role_id, list(permission) AS names FROM used GROUP BY ALL),
+sets AS (SELECT role_id AS other_id, list(permission) AS granted FROM pairs GROUP BY ALL)
+SELECT user_id, role_id, (SELECT other_id FROM sets WHERE list_has_all(granted, names)
+                          ORDER BY len(granted), other_id <> role_id, other_id LIMIT 1) AS suggested_role_id,
+       len(names) AS used_permissions, (SELECT len(granted) FROM sets WHERE other_id = role_id) - len(names) AS unused_permissions
+FROM per
+"""
+
+
 _PAIRS = """pairs AS (SELECT g.role_id, r.name AS role_name, p.name AS permission
           FROM role_permissions g JOIN roles r USING (role_id) JOIN permissions p USING (permission_id))"""
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.operators import forecast as FC
 from shopfloor.operators.sales import known_sales
+from shopfloor.operators.seasonal import seasonal_forecast
 from shopfloor.plans.segments import month_ends
 from shopfloor.session import cut_lineage, new_work_dir
 from shopfloor.sources.files import export_csv
@@ -143,6 +144,22 @@ def forecast_backtest(spark: SparkSession, root: str, first: str = "2024-06-30",
         "cutoff", F.coalesce("days_compared", F.lit(0)).cast("bigint").alias("days_compared"), "mae", "bias")
 
 
+def seasonal_sales_forecast(spark: SparkSession, root: str, first: str = "2024-06-30", last: str = "2024-11-30",
+                            days_ahead: int = 30) -> DataFrame:
+    """Daily revenue expected after each month end and after the latest sale, by weekday and season.
+
+    The forecasts from earlier month ends show what the method would have said then; month ends without later sales are left out.
+    """
+    t = Tables(spark, root)
+    daily = cut_lineage(known_sales(t.purchases, t.products, t.customers).groupBy("sale_date").agg(
+        F.sum("total_amount").alias("total_amount")), "daily_revenue")
+    latest = daily.agg(F.max("sale_date")).first()[0]
+    ends = [c for c in month_ends(dt.date.fromisoformat(first).replace(day=1), dt.date.fromisoformat(last)) if latest and c < latest]
+    cutoffs = F.array(*[F.lit(c).cast("date") for c in [*ends, latest]])
+    series = daily.select("sale_date", "total_amount", F.explode(F.filter(cutoffs, lambda c: c >= F.col("sale_date"))).alias("cutoff"))
+    return seasonal_forecast(series, "cutoff", days_ahead)
+
+
 # Student-t 0.95 quantile from the normal quantile z by the asymptotic
 # expansion in 1/v (Abramowitz and Stegun 26.7.5); exact to ~1e-12 for v > 500.
 _Z95 = 1.6448536269514722

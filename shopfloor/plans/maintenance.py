@@ -89,7 +89,7 @@ def post_sales_and_reorder(spark: SparkSession, root: str, span: int = A.DEFAULT
     added, products = posted["sales_added"], posted["products"]
     known = known_sales(t.purchases.select(*added.columns).unionByName(added), products, t.customers)
     velocity = cut_lineage(I.product_velocity(known, products, days), "velocity")
-    advice = I.inventory_advice(I.stock_cover(velocity, products), I.slow_movers(products, known, days))
+    advice = I.inventory_advice(I.stock_cover(velocity, products), I.slow_movers(products, known, days, velocity))
     units = added.groupBy("product_id").agg(F.sum("quantity").alias("posted_units"))
     return advice.join(units, "product_id", "left").select(
         "product_id", "product_name", "type", "priority", "current_stock", "days_until_stockout", "avg_daily_sales",
