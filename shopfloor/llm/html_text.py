@@ -8,6 +8,7 @@ Forms, and elements whose names speak of adverts, comments and the like, take pa
 
 from __future__ import annotations
 
+import collections
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -28,9 +29,15 @@ SKIPPED_ROLES = frozenset("navigation banner contentinfo complementary search al
 SKIPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar nav navbar navigation menu breadcrumb breadcrumbs "
     "footer masthead comment comments disqus notice notices cookie cookies consent gdpr newsletter subscribe subscription signup login popup modal "
-    "share sharing social related recommended widget pagination pager toolbar disclaimer".split())
+    "share sharing social related recommended widget pagination pager toolbar disclaimer replies".split())
+# Words that say nothing about what an element holds.
+NEUTRAL_NAMES = frozenset("area bar block body box container content inner item label link links list main message outer section small text title wrap wrapper".split())
 # Readers' comments are often longer than the article.
-COMMENTS = re.compile(r"(?:^|\s)(?:comments?|disqus)(?![a-z])", re.IGNORECASE)
+COMMENTS = re.compile(r"(?:^|\s)(?:(?:readers?|users?|visitors?|post|article)[-_]?)?(?:comments?|disqus|replies)(?![a-z])", re.IGNORECASE)
+# Elements that are one piece of running text.
+TEXTS = frozenset("p pre blockquote h1 h2 h3 h4 h5 h6 li dt dd span b i em strong a".split())
+OUTER = frozenset(["#page", "html", "body"])
+SENTENCE_ENDS = tuple(".!?\u2026:;\"'\u201d\u2019\u00bb)\u3002\uff01\uff1f")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
 
@@ -39,8 +46,19 @@ def _names(attrs: dict[str, str | None]) -> str:
 
 
 def _is_doubtful(tag: str, attrs: dict[str, str | None]) -> bool:
-    """Whether an element looks like one without the article, by its names or as a form."""
-    return tag == "form" or (attrs.get("role") or "").lower() == "form" or any(x.lower() in SKIPPED_NAMES for x in _NAME_PARTS.findall(_names(attrs)))
+    """Whether an element looks like one without the article, by its names or as a form.
+
+    One such word is enough for a container.  A paragraph or a smaller piece needs a name of nothing else: ``notice`` or
+    ``notice-box``, not ``notice-period``.
+    """
+    if tag == "form" or (attrs.get("role") or "").lower() == "form":
+        return True
+    for name in _names(attrs).split():
+        words = [x.lower() for x in _NAME_PARTS.findall(name)]
+        telling = [x for x in words if x not in NEUTRAL_NAMES] if tag in TEXTS else words
+        if telling and (all if tag in TEXTS else any)(x in SKIPPED_NAMES for x in telling):
+            return True
+    return False
 
 
 def _worth(text: str, links: int) -> float:
@@ -55,6 +73,7 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.tag, self.parent, self.label = ["#page"], [-1], [""]
         self.open = [0]
+        self.number = collections.Counter()  # open elements by tag
         self.skip_from = 0   # depth of the outermost skipped element that is open; 0: none
         self.links = 0       # open <a> elements
         self.doubtful: dict[int, bool] = {}  # whether it is one of comments
@@ -72,11 +91,14 @@ class _Page(HTMLParser):
         """Close the open elements from ``depth`` on."""
         for i in self.open[depth:]:
             self.links -= self.tag[i] == "a"
+            self.number[self.tag[i]] -= 1
         del self.open[depth:]
         if self.skip_from >= depth:
             self.skip_from = 0
 
-    def _depth_of(self, tags: frozenset | tuple, stop: frozenset | tuple) -> int:
+    def _depth_of(self, tags: tuple[str, ...], stop: tuple[str, ...]) -> int:
+        if not any(self.number[t] for t in tags):
+            return 0
         for depth in range(len(self.open) - 1, 0, -1):
             if self.tag[self.open[depth]] in tags:
                 return depth
@@ -88,7 +110,7 @@ class _Page(HTMLParser):
         if tag in SKIPPED or (attrs.get("role") or "").lower() in SKIPPED_ROLES or "hidden" in attrs or attrs.get("aria-hidden") == "true":
             return True
         if tag == "header":
-            return not any(self.tag[i] in CONTENT for i in self.open)
+            return not any(self.number[t] for t in CONTENT)
         return tag not in CONTENT and tag not in ("html", "body") and "display:none" in (attrs.get("style") or "").replace(" ", "")
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -107,6 +129,7 @@ class _Page(HTMLParser):
         self.parent.append(self.open[-1])
         self.label.append(named.get("class") or "")
         self.open.append(len(self.tag) - 1)
+        self.number[tag] += 1
         self.links += tag == "a"
         if not self.skip_from and self._is_skipped(tag, named):
             self.skip_from = len(self.open) - 1
@@ -155,15 +178,19 @@ class _Page(HTMLParser):
                 out.append(i)
             return out
 
+        def within(top: int) -> list[bool]:
+            out = [i == top for i in range(len(points))]
+            for i in range(1, len(points)):
+                out[i] = out[i] or out[self.parent[i]]
+            return out
+
         best = [max(own, key=points.__getitem__) for tag in CONTENT if (own := [i for i in self.content if self.tag[i] == tag and points[i]])]
         lifted = {i for b in best for i in above(b)}
         # Each best one with the doubtful element around it, within which it stands beside others.
-        around = [(b, next((i for i in above(b) if i in self.doubtful), 0)) for b in best]
+        around = [(within(b), within(next((i for i in above(b) if i in self.doubtful), 0))) for b in best]
         for i, comments in self.doubtful.items():
-            if points[i] > (0.999 if comments else 0.5) * points[0]:
-                over = above(i)
-                if all(b in over or d not in over for b, d in around):
-                    lifted.add(i)
+            if points[i] > (0.999 if comments else 0.5) * points[0] and all(inside[i] or not beside[i] for inside, beside in around):
+                lifted.add(i)
         out = [False] * len(points)
         for i in range(1, len(points)):
             out[i] = out[self.parent[i]] or i in self.doubtful and i not in lifted
@@ -179,6 +206,23 @@ class _Page(HTMLParser):
         return out
 
 
+def _belongs(page: _Page, i: int, best: int, beside: int, score: list[float], speaks: list[bool]) -> bool:
+    """Whether element i, which stands beside the best container or one around it, is a part of the article.
+
+    Headings and paragraphs are, and beside the best container itself also others that hold a sentence, however short.  An
+    article element is complete but for what a main element holds beside it.  Nothing at the page's top level belongs but
+    headings and paragraphs beside the best container, and containers like it.
+    """
+    tag, outer = page.tag, page.tag[page.parent[i]] in OUTER
+    if beside == best and tag[i] == tag[best] and page.label[i] == page.label[best] and score[i] >= 0.2 * score[best]:
+        return True
+    if tag[beside] in CONTENT and tag[page.parent[i]] not in CONTENT or outer and beside != best:
+        return False
+    if tag[i] in ("p", "h1", "h2", "pre", "blockquote"):
+        return True
+    return beside == best and not outer and tag[best] not in CONTENT and speaks[i]
+
+
 def main_text(html: str | None) -> str:
     """The article of one page; an empty string if it has none."""
     page = _Page()
@@ -188,8 +232,9 @@ def main_text(html: str | None) -> str:
     if not blocks:
         return ""
     n = len(page.tag)
-    points, chars, linked = [0.0] * n, [0] * n, [0] * n
+    points, chars, linked, speaks = [0.0] * n, [0] * n, [0] * n, [False] * n
     for holder, text, links in blocks:
+        speaks[holder] = speaks[holder] or text.endswith(SENTENCE_ENDS)
         chars[holder] += len(text)
         linked[holder] += links
         worth = _worth(text, links)
@@ -203,18 +248,23 @@ def main_text(html: str | None) -> str:
     for i in range(n - 1, 0, -1):
         chars[page.parent[i]] += chars[i]
         linked[page.parent[i]] += linked[i]
+        speaks[page.parent[i]] = speaks[page.parent[i]] or speaks[i]
     score = [p * (1 - l / c) if c else 0.0 for p, l, c in zip(points, linked, chars)]
     best = max(range(n), key=score.__getitem__)
+    # The containers around the best one, each with the element in it that leads there.
+    path, at = {}, best
+    while page.tag[at] not in OUTER:
+        path[page.parent[at]] = at
+        at = page.parent[at]
+        if page.tag[at] in CONTENT:
+            break
     kept = [False] * n
     for i in range(n):
-        if i == best:
-            kept[i] = True
-        elif i and kept[page.parent[i]]:
+        around = page.parent[i]
+        if i == best or i and kept[around]:
             kept[i] = True
-        elif page.parent[i] == page.parent[best] and chars[i] and page.tag[best] not in ("#page", "html", "body"):
-            light = linked[i] < 0.3 * chars[i]
-            same = page.tag[i] == page.tag[best] and page.label[i] == page.label[best] and score[i] >= 0.2 * score[best]
-            kept[i] = light and (same or page.tag[best] not in CONTENT and page.tag[i] in ("p", "h1", "h2", "pre", "blockquote"))
+        elif around in path and chars[i] and linked[i] < 0.3 * chars[i]:
+            kept[i] = _belongs(page, i, best, path[around], score, speaks)
     return "\n\n".join(text for holder, text, _ in blocks if kept[holder])
 
 
