@@ -4,6 +4,7 @@ Ordinary text of a language takes a steady number of characters per token; symbo
 text take fewer or more.  Each text is measured with two public vocabularies: characters per token in both, and in the
 one with byte fallback the share of fallback tokens and the entropy of the tokens.  The bands beyond which a text
 is rejected lie around each language's median over all documents, and are wider for short texts, whose averages vary more.
+Languages with few documents are judged by their script.
 """
 
 from __future__ import annotations
@@ -14,8 +15,6 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import sentencepiece
-import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,12 +27,21 @@ BYTE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 MIN_WORDS = 50
 # Chosen by both errors: bad texts kept and good texts rejected.  Below it, each bad text more costs five good ones.
 BAND = 3.0
-LEAST_GROUP = 200
+LEAST_GROUP = 30
 CACHED_WORDS = 400_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", dtype=np.uint8))
 _LINE = np.arange(256) != 10
 
+# Scripts by the first byte of a letter in UTF-8; those that share first bytes go together.
+SCRIPTS = {"latin": (0xC3, 0xC9), "greek": (0xCD, 0xCF), "cyrillic": (0xD0, 0xD3), "hebrew": (0xD6, 0xD7), "arabic": (0xD8, 0xDB),
+           "south asian": (0xE0, 0xE1), "kana": (0xE3, 0xE3), "han": (0xE4, 0xE9), "hangul": (0xEA, 0xED)}
+_SCRIPT_NAMES = np.array([None, *SCRIPTS], dtype=object)
+_SCRIPT_OF = np.zeros(256, dtype=np.int64)
+for _number, (_from, _to) in enumerate(SCRIPTS.values(), start=1):
+    _SCRIPT_OF[_from:_to + 1] = _number
+_SCRIPT_OF[[*range(65, 91), *range(97, 123)]] = 1
+
 MEASURES = ["piece_chars", "byte_chars", "fallback", "entropy"]
 
 
@@ -41,6 +49,9 @@ class Vocabularies:
     """Token ids and counts of words, remembered between blocks up to ``CACHED_WORDS`` words."""
 
     def __init__(self, piece_model: bytes, byte_ranks: bytes):
+        import sentencepiece
+        import tiktoken
+
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, byte_ranks.splitlines())}
         self.bytes = tiktoken.Encoding("ranks", pat_str=BYTE_SPLIT, mergeable_ranks=ranks, special_tokens={})
@@ -102,6 +113,15 @@ def _repeated_words(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return out
 
 
+def _scripts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The script of most letters in each text; None without letters."""
+    texts, kinds = len(offsets) - 1, len(_SCRIPT_NAMES)
+    owner = np.repeat(np.arange(texts) * kinds, np.diff(offsets))
+    counts = np.bincount(owner + _SCRIPT_OF[data], minlength=texts * kinds).reshape(texts, kinds)
+    counts[:, 0] = 0
+    return _SCRIPT_NAMES[counts.argmax(axis=1)]
+
+
 def _measure_block(data: np.ndarray, offsets: np.ndarray, vocabularies: Vocabularies) -> dict[str, np.ndarray]:
     texts = len(offsets) - 1
     words = split_words(data, offsets, NOT_SPACE)
@@ -116,7 +136,7 @@ def _measure_block(data: np.ndarray, offsets: np.ndarray, vocabularies: Vocabula
     out = {
         "n_words": words.counts(), "word_chars": _sums(lengths, words.first), "n_symbols": _sums(_SYMBOLS[data], offsets),
         "n_dup_lines": np.bincount(line_owner[_repeats(lines.hashes(), line_owner)[1]], minlength=texts) if len(line_owner) else np.zeros(texts, dtype=np.int64),
-        "n_repeat_words": _sums(_repeated_words(hashes, owner), words.first),
+        "n_repeat_words": _sums(_repeated_words(hashes, owner), words.first), "script": _scripts(data, offsets),
     }
     raw = data.tobytes()
     number = vocabularies.numbers(hashes, lambda i: raw[words.start[i]:words.end[i]].decode("utf-8", "replace"))
@@ -145,14 +165,14 @@ def measure_texts(docs: DataFrame, piece_model: bytes, byte_ranks: bytes, keep:
     Words are runs without white space.  ``word_chars``: their code points; ``n_symbols``: characters of ``#*$%&|<>``;
     ``n_dup_lines``: lines with a word that equal an earlier one; ``n_repeat_words``: words within a three-word window that
     the text has more than once; ``piece_chars``, ``byte_chars``: characters per token; ``fallback``: share of byte tokens;
-    ``entropy``: token entropy from 0 (one token throughout) to 1 (all different).  Texts without words, null included, have
+    ``entropy``: token entropy from 0 (one token throughout) to 1 (all different); ``script``: that of most letters, null if none.  Texts without words, null included, have
     counts of 0 and null measures.
     """
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens"]
-    keep = [c for c in keep if c not in (*counts, *MEASURES)]
+    keep = [c for c in keep if c not in (*counts, *MEASURES, "script")]
     files = docs.sparkSession.sparkContext.broadcast((piece_model, byte_ranks))
     chosen = docs.select(*keep, F.col(text).cast("string").alias("__text"))
-    schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep), *(f"{c} bigint" for c in counts), *(f"{c} double" for c in MEASURES)])
+    schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep), *(f"{c} bigint" for c in counts), *(f"{c} double" for c in MEASURES), "script string"])
 
     def measure(batches):
         vocabularies = _vocabularies(*files.value)
@@ -161,6 +181,7 @@ def measure_texts(docs: DataFrame, piece_model: bytes, byte_ranks: bytes, keep:
             if parts:
                 rows = {k: pa.array(np.concatenate([p[k] for p in parts]), pa.int64()) for k in counts}
                 rows |= {k: pa.array(np.concatenate([p[k] for p in parts]), pa.float64(), from_pandas=True) for k in MEASURES}
+                rows["script"] = pa.array(np.concatenate([p["script"] for p in parts]), pa.string())
                 yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in keep} | rows)
 
     return chosen.mapInArrow(measure, schema)
@@ -173,30 +194,32 @@ def judge_fertility(docs: DataFrame, piece_model: bytes, byte_ranks: bytes, keep
     ``base_failed``: under ``min_words`` words, or more than half of the words repeat.  Other texts are kept while each
     measure lies within ``band`` spreads of its language's median.  A spread is the interquartile range over that language's
     documents of the distance times the square root of the tokens, so short texts get wider bands.  Medians and spreads come
-    from all documents that pass the base rules; a language with under ``LEAST_GROUP`` of them, or none given, is judged by
-    those of all languages together.
+    from all documents that pass the base rules.  A language with under ``LEAST_GROUP`` of them, or none given, is judged by
+    those in the text's script.  Where that has too few as well there is nothing to compare with, and a text is kept if it has a
+    letter.
     """
     measured = cut_lineage(measure_texts(docs, piece_model, byte_ranks, list(dict.fromkeys([*keep, language])), text), "measures")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    good = measured.where(~failed)
-
-    def distance(m: str) -> Column:
-        return (F.col(m) - F.col("middle")[m]) * F.sqrt("n_tokens")
-
-    # Every text counts for its language and, under the null group, for all languages together.
-    grouped = good.withColumn("group", F.explode(F.array_distinct(F.array(F.col(language), F.lit(None)))))
-    middles = grouped.groupBy("group").agg(F.count("*").alias("n"), *(F.percentile_approx(m, 0.5, 10_000).alias(m) for m in MEASURES)).select(
-        F.col("group").alias("_group"), F.struct("n", *MEASURES).alias("middle"))
-    quartiles = grouped.join(middles, F.col("group").eqNullSafe(F.col("_group"))).groupBy("group").agg(
-        F.first("middle").alias("middle"), *(F.percentile_approx(distance(m), [0.25, 0.75], 10_000).alias(m) for m in MEASURES))
-    bands = quartiles.where(F.col("group").isNull() | (F.col("middle.n") >= LEAST_GROUP)).select(
-        F.col("group").alias("_group"), "middle", F.struct(*((F.element_at(m, 2) - F.element_at(m, 1)).alias(m) for m in MEASURES)).alias("spread"))
-    own = bands.where("_group is not null")
-    everyone = bands.where("_group is null").select("_group", F.col("middle").alias("all_middle"), F.col("spread").alias("all_spread"))
-    judged = measured.join(own, F.col(language) == F.col("_group"), "left").drop("_group").withColumn("_none", F.lit(None).cast("string")).join(
-        everyone, F.col("_none").eqNullSafe(F.col("_group")), "left").withColumns(
-        {"middle": F.coalesce("middle", "all_middle"), "spread": F.coalesce("spread", "all_spread")})
-    inside = [F.abs(distance(m)) <= band * F.greatest(F.col("spread")[m], F.lit(0.05)) for m in MEASURES]
-    fits = functools.reduce(lambda a, b: a & b, inside)
-    return judged.withColumn("base_failed", failed).withColumn("kept", F.coalesce(~failed & fits, F.lit(False))).drop(
-        "middle", "spread", "all_middle", "all_spread", "_group", "_none")
+
+    def distance(m: str, middle: Column) -> Column:
+        return (F.col(m) - middle[m]) * F.sqrt("n_tokens")
+
+    # Every text counts for its language and for its script.
+    kinds = F.array(F.struct(F.lit("language").alias("kind"), F.col(language).cast("string").alias("name")), F.struct(F.lit("script").alias("kind"), F.col("script").alias("name")))
+    grouped = measured.where(~failed).select(F.explode(kinds).alias("group"), "n_tokens", *MEASURES).where("group.name is not null")
+    # Both tables have a row for each group; as stored tables their size is known, so Spark sends small ones to the texts.
+    middles = cut_lineage(grouped.groupBy("group").agg(F.count("*").alias("n"), *(F.percentile_approx(m, 0.5, 10_000).alias(m) for m in MEASURES)).where(
+        F.col("n") >= LEAST_GROUP).select("group", F.struct(*MEASURES).alias("middle")), "medians")
+    quartiles = grouped.join(middles, "group").groupBy("group").agg(
+        F.first("middle").alias("middle"), *(F.percentile_approx(distance(m, F.col("middle")), [0.25, 0.75], 10_000).alias(m) for m in MEASURES))
+    bands = cut_lineage(quartiles.select("group", F.struct("middle", F.struct(*((F.element_at(m, 2) - F.element_at(m, 1)).alias(m) for m in MEASURES)).alias("spread")).alias("band")), "bands")
+
+    def of(kind: str) -> DataFrame:
+        return bands.where(F.col("group.kind") == kind).select(F.col("group.name").alias(f"__{kind}"), F.col("band").alias(f"__{kind}_band"))
+
+    judged = measured.join(of("language"), F.col(language).cast("string") == F.col("__language"), "left").join(of("script"), F.col("script") == F.col("__script"), "left")
+    own = F.coalesce("__language_band", "__script_band")
+    inside = [F.abs(distance(m, own["middle"])) <= band * F.greatest(own["spread"][m], F.lit(0.05)) for m in MEASURES]
+    fits = F.when(own.isNull(), F.col("script").isNotNull()).otherwise(functools.reduce(lambda a, b: a & b, inside))
+    return judged.withColumns({"base_failed": failed, "kept": F.coalesce(~failed & fits, F.lit(False))}).drop(
+        "__language", "__language_band", "__script", "__script_band")
