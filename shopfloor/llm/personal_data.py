@@ -5,7 +5,8 @@ tokens are candidates on which simple labelers vote: by shape, by a gazetteer of
 context.  Expectation-maximisation estimates from the votes alone how reliable each labeler is and how likely each candidate is
 personal; a naive Bayes classifier over the candidates' own features learns from those probabilities and decides.
 
-Short digit chains and tokens, and account numbers in the international form, are candidates too if their shape or the words
+Short digit chains and tokens, account numbers in the international form, phone numbers without a country code, numbers of
+identity papers and long IP addresses are candidates too if their shape or the words
 before them speak for it and no more speaks against it.  They are far more common, so they have a model of their own.
 """
 
@@ -32,11 +33,17 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 SECRET = r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z])[A-Za-z0-9_/+-]{24,}+"
 SHORT_SECRET = SECRET.replace("{24,}+", "{8,}+")
 IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[0-9]{1,3})?(?![A-Za-z0-9])"
+# Phone numbers without a country code and social security numbers.
+LOCAL_NUMBER = (r"(?<![A-Za-z0-9.+-])(?:(?:\([0-9]{3}\)\x20?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}|0[1-9][0-9]{1,3}[\x20/-][0-9]{5,8})"
+                r"(?![A-Za-z0-9-])")
+LONG_IP = r"(?<![A-Za-z0-9:])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![A-Za-z0-9:])"
+DOCUMENT_NUMBER = r"(?<![A-Za-z0-9])(?:[A-Z]{1,2}[0-9]{6,8}|[0-9]{9})(?![A-Za-z0-9])"
 ACCESS_KEY = "(?=[A-Z]*[0-9])(?=[0-9]*[A-Z])[A-Z0-9]{20}"
 
 # Words that introduce secrets and account numbers.
 SECRET_WORDS = ("token", "key", "apikey", "secret", "password", "passwd", "pwd", "bearer", "credential", "auth")
 NUMBER_WORDS = ("card", "visa", "mastercard", "account", "iban", "credit", "debit", "konto", "karte", "carte", "compte", "tarjeta", "cuenta")
+DOCUMENT_WORDS = ("passport", "reisepass", "passeport", "pasaporte", "licence", "license", "ausweis", "ssn")
 
 # What may stand between such a word and its value.
 _BETWEEN = r"(?:[^A-Za-z0-9]{1,4}(?:number|numero|nummer|num|no|nr|id|code|is|ist|es|est)(?![A-Za-z])){0,2}[^A-Za-z0-9]{0,4}"
@@ -49,7 +56,8 @@ def _introduced(words: tuple[str, ...]) -> str:
 _SPANS = "array<struct<start: int, end: int, value: string, before: string>>"
 _VOTES = ("shape", "gazetteer", "context")
 _FEATURES = ("kind", "size", "word", "mark", "mix")
-_SHORT = {"short number": "number", "iban": "number", "short secret": "secret"}
+_SHORT = {"short number": "number", "iban": "number", "short secret": "secret", "local number": "number", "long ip": "number", "document": "number"}
+_INTRODUCED_BY = {"short secret": SECRET_WORDS, "document": DOCUMENT_WORDS}
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -101,13 +109,19 @@ def _fixed_spans(text: Column) -> dict[str, Column]:
         "short number": F.filter(runs, lambda s: F.length(_digits(s["value"])).between(8, 12) | F.length(_digits(s["value"])).between(20, 34)),
         "iban": _matches(plain, IBAN),
         "short secret": F.filter(_matches(plain, SHORT_SECRET), lambda s: F.length(s["value"]) < 24),
+        # After a country code the whole is a phone number by the fixed rule.
+        "local number": F.filter(_matches(plain, LOCAL_NUMBER), lambda s: ~s["before"].rlike(r"\+[0-9\x20().-]*$")),
+        "long ip": F.filter(_matches(plain, LONG_IP), lambda s: s["value"].rlike("[0-9]")),
+        "document": _matches(plain, DOCUMENT_NUMBER),
     }
     # A quick test that every text with such a value passes; most texts end there.
     long_chain = text.rlike(r"[0-9][0-9\x20-]{11,}[0-9]")
     worth = {"email": text.contains("@"), "ip": text.rlike(r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]"), "card": long_chain, "phone": text.contains("+"),
              "number": long_chain, "secret": text.rlike(r"[A-Za-z0-9_/+-]{24}"),
              "short number": text.rlike(_introduced(NUMBER_WORDS) + "[0-9]"), "iban": text.rlike(r"[A-Z]{2}[0-9]{2}\x20?[A-Z0-9]{4}"),
-             "short secret": text.rlike(_introduced(SECRET_WORDS) + "[A-Za-z0-9_/+-]{8}") | text.rlike(rf"(?<![A-Za-z0-9]){ACCESS_KEY}(?![A-Za-z0-9])")}
+             "short secret": text.rlike(_introduced(SECRET_WORDS) + "[A-Za-z0-9_/+-]{8}") | text.rlike(rf"(?<![A-Za-z0-9]){ACCESS_KEY}(?![A-Za-z0-9])"),
+             "local number": text.rlike(r"[0-9]{3}[.-][0-9]{4}|[0-9]-[0-9]{2}-[0-9]{4}|0[1-9][0-9]{1,3}[\x20/-][0-9]{5}"), "long ip": text.rlike("[0-9A-Fa-f]:[0-9A-Fa-f]{0,4}:[0-9A-Fa-f]"),
+             "document": text.rlike(_introduced(DOCUMENT_WORDS) + "[A-Z0-9]{6}")}
     return {kind: F.when(worth[kind], spans).otherwise(F.array().cast(_SPANS)) for kind, spans in found.items()}
 
 
@@ -134,13 +148,15 @@ def _candidate(kind: str, span: Column) -> Column:
 def _short_candidate(source: str, span: Column) -> Column:
     """As :func:`_candidate`, for the values in ``_SHORT``."""
     kind = _SHORT[source]
-    word = F.lower(F.regexp_extract(span["before"], _introduced(SECRET_WORDS if kind == "secret" else NUMBER_WORDS) + "$", 1))
+    word = F.lower(F.regexp_extract(span["before"], _introduced(_INTRODUCED_BY.get(source, NUMBER_WORDS)) + "$", 1))
     mark = F.regexp_extract(span["before"], r"([=:\"'#(])\x20?$", 1)
     letters = F.length(F.regexp_replace(span["value"], "[^A-Za-z]", ""))
     if source == "iban":
         shape = F.when(_passes_iban(span["value"]), 1).otherwise(-1)
     elif kind == "secret":
         shape = F.when(span["value"].rlike(f"^{ACCESS_KEY}$"), 1).when(span["value"].rlike("[-/_]{2}|^[A-Za-z]+[-_/]?[0-9]{1,4}$"), -1).otherwise(0)
+    elif source in ("local number", "long ip"):
+        shape = F.when(_digits(span["value"]).rlike(r"^(.)\1+$"), -1).otherwise(1)
     else:
         shape = F.when(_digits(span["value"]).rlike(r"^(.)\1+$|^(19|20)[0-9]{2}(0[1-9]|1[0-2])([0-2][0-9]|3[01])$"), -1).otherwise(0)
     context = F.when(mark.isin("=", ":", '"', "'"), 1).when(span["before"].rlike(r"[0-9][\x20,;|]+$"), -1).otherwise(0)
