@@ -1,5 +1,5 @@
 """Physical plan properties: pushed filters, pruned columns, no global windows,
-Python only where a sequential fold or a sketch needs it."""
+Python only where a sequential fold, a sketch or a system of equations needs it."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "
 ALLOWED_PYTHON = {"admit_sales", "approx_top_products", "category_forecast", "forecast_preview",
                   "history_and_forecast", "quadratic_sales_forecast", "forecast_total", "forecast_weekly",
                   "forecast_monthly", "sales_forecast", "forecast_backtest", "post_sale_requests",
-                  "forecast_bands", "reorder_within_budget"}
+                  "forecast_bands", "reorder_within_budget", "seasonal_sales_forecast"}
 
 
 def _plan(df) -> str:
