@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 NULL_MARKER = "\\N"
+FILE_ROWS = 500_000  # records may span lines, so one task has to read a CSV file whole
 
 
 def _csv_options(null_marker: str | None) -> dict:
@@ -21,11 +22,12 @@ def _csv_options(null_marker: str | None) -> dict:
     return opts
 
 
-def export_csv(df: DataFrame, path: str, null_marker: str | None = None) -> None:
-    """Headed CSV, no index column.  Values holding commas, quotes or line
-    breaks are quoted (quotes doubled); outer spaces are kept.  Reports leave
-    NULL empty; snapshots pass ``null_marker`` so NULL and '' stay distinct."""
+def export_csv(df: DataFrame, path: str, null_marker: str | None = None, compression: str = "none") -> None:
+    """Headed CSV, no index column, in files of at most ``FILE_ROWS`` rows.  Values
+    holding commas, quotes or line breaks are quoted (quotes doubled); outer spaces are kept.
+    Reports leave NULL empty; snapshots pass ``null_marker`` so NULL and '' stay distinct."""
     (df.write.mode("errorifexists").options(**_csv_options(null_marker))
+     .option("compression", compression).option("maxRecordsPerFile", FILE_ROWS)
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("quoteAll", "false").csv(path))
 
@@ -39,9 +41,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType,
             .csv(path))
 
 
-def export_json(df: DataFrame, path: str) -> None:
+def export_json(df: DataFrame, path: str, compression: str = "none") -> None:
     """JSON Lines: one object per row, every column present, NULL as null."""
     (df.write.mode("errorifexists").option("ignoreNullFields", "false")
+     .option("compression", compression).option("maxRecordsPerFile", FILE_ROWS)
      .option("timestampFormat", TIMESTAMP_FORMAT).json(path))
 
 

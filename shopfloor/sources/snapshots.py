@@ -66,9 +66,10 @@ def _complete_table(df: DataFrame, path: str) -> None:
     if there is None:
         df.write.mode("append").parquet(path)
         return
-    if not there.exceptAll(df).isEmpty():
+    missing = cut_lineage(surplus_rows(df, there), "missing")
+    if not missing.where("surplus < 0").isEmpty():
         raise ValueError(f"{path} holds rows of another load; load into a new folder")
-    cut_lineage(df.exceptAll(there), "missing").write.mode("append").parquet(path)
+    missing.select("row", F.explode(F.sequence(F.lit(1), "surplus"))).select("row.*").write.mode("append").parquet(path)
 
 
 def seed_tables(spark: SparkSession, target: str, business: dict[str, DataFrame],
@@ -141,15 +142,15 @@ def default_snapshot_name() -> str:
 def snapshot_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
                     name: str | None = None) -> tuple[str, DataFrame]:
     """Named snapshot under ``root/name``: per table CSV (with a NULL marker)
-    and JSON Lines data plus its schema; the manifest (name, time, tables with
+    and JSON Lines data, both gzipped, plus its schema; the manifest (name, time, tables with
     row counts and schemas) is written only after all data.  Any failing table
     fails the whole snapshot, which then has no manifest."""
     name = name or default_snapshot_name()
     base = f"{root.rstrip('/')}/{name}"
     entries = {}
     for table, df in tables.items():
-        export_csv(df, f"{base}/{table}/csv", null_marker=NULL_MARKER)
-        export_json(df, f"{base}/{table}/json")
+        export_csv(df, f"{base}/{table}/csv", null_marker=NULL_MARKER, compression="gzip")
+        export_json(df, f"{base}/{table}/json", compression="gzip")
         _write_json_file(spark, f"{base}/{table}/schema", df.schema.jsonValue())
         entries[table] = {"rows": _count_rows(read_csv(spark, f"{base}/{table}/csv", df.schema, NULL_MARKER)),
                           "schema": df.schema.jsonValue()}
@@ -167,11 +168,21 @@ def read_snapshot(spark: SparkSession, base: str) -> dict[str, DataFrame]:
             for t, e in manifest["tables"].items()}
 
 
+def surplus_rows(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Rows that ``a`` and ``b`` do not hold equally often, as ``row``, with how many more of them ``a`` has as ``surplus``.
+
+    Columns are matched by position; both tables are shuffled once."""
+    names = [f"c{i}" for i in range(len(a.columns))]
+    both = a.toDF(*names).withColumn("side", F.lit(1)).union(b.toDF(*names).withColumn("side", F.lit(-1)))
+    counted = both.groupBy(*names).agg(F.sum("side").alias("surplus")).where("surplus <> 0")
+    return counted.select(F.struct(*(F.col(n).alias(c) for n, c in zip(names, a.columns))).alias("row"), "surplus")
+
+
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """Multiset equality with equal types (two distributed anti-differences)."""
+    """Multiset equality with equal types."""
     if [f.dataType for f in a.schema.fields] != [f.dataType for f in b.schema.fields]:
         return False
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    return surplus_rows(a, b).isEmpty()
 
 
 def restore_snapshot(spark: SparkSession, snapshot: str, live: dict[str, DataFrame], backup_root: str,

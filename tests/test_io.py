@@ -11,6 +11,7 @@ import pytest
 
 from shopfloor.plans import io as IO
 from shopfloor.schemas import schema_of
+from shopfloor.sources import files
 from shopfloor.sources import snapshots as SN
 from shopfloor.sources.files import NULL_MARKER, export_csv, read_csv
 from shopfloor.sources.tables import Tables
@@ -93,3 +94,30 @@ def test_json_lines_keep_explicit_nulls(spark):
     assert '"address":null' in text
     assert SN.same_rows(read_json(spark, out, df.schema), df)
     assert Decimal("1") == Decimal("1.00")
+
+
+def test_long_tables_are_exported_in_several_files(spark, monkeypatch):
+    monkeypatch.setattr(files, "FILE_ROWS", 10)
+    df = spark.range(35).coalesce(1)
+    out = tempfile.mkdtemp(prefix="run-") + "/c"
+    export_csv(df, out)
+    assert len([f for f in _files(out) if f.endswith(".csv")]) == 4
+    assert SN.same_rows(read_csv(spark, out, df.schema), df)
+
+
+def test_snapshot_data_is_compressed(spark):
+    df = _awkward(spark)
+    base, _ = SN.snapshot_tables(spark, {"customers": df}, tempfile.mkdtemp(prefix="run-"), "s1")
+    data = [f for f in _files(base) if "/part-" in f and ("/csv/" in f or "/json/" in f)]
+    assert data and all(f.endswith((".csv.gz", ".json.gz")) for f in data)
+    assert SN.same_rows(SN.read_snapshot(spark, base)["customers"], df)
+    assert SN.same_rows(files.read_json(spark, f"{base}/customers/json", df.schema), df)
+
+
+def test_rows_are_compared_by_number_and_shuffled_once(spark):
+    a = spark.createDataFrame([(1, None), (1, None), (2, "x")], "id int, name string")
+    b = spark.createDataFrame([(1, None), (2, "x"), (2, "x"), (3, "y")], "id int, label string")
+    found = SN.surplus_rows(a, b)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {(r.row.id, r.row.name, r.surplus) for r in found.collect()} == {(1, None, 1), (2, "x", -1), (3, "y", -1)}
+    assert not SN.same_rows(a, b) and SN.same_rows(a, a.orderBy("id"))
