@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.segments import SEGMENT_PLAYBOOK, SEGMENT_RULES, SEGMENT_TIERS, segment_expr
-from shopfloor.operators.ranking import metric_positions, wide_positions
+from shopfloor.operators.ranking import add_fifths, metric_positions, wide_positions
 from shopfloor.session import cut_lineage
 
 MONEY = "decimal(28,2)"
@@ -95,13 +95,16 @@ def ranked_metrics(metrics: DataFrame, group_cols: list[str] = (), ties: bool =
     return _with_counts(pos, group_cols)
 
 
-def _small_group_ranks(ranked: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Tie ranks for groups of fewer than five buyers only (the rule that uses
-    them); those groups hold at most four rows, so a window per group is cheap."""
-    small = ranked.where(F.col("_n") < 5)
+def _score_groups(metrics: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Quintile scores in groups of five buyers or more, small scores in the others, whose windows hold at most four rows."""
+    counted = _with_counts(metrics, group_cols)
+    small = counted.where(F.col("_n") < 5)
     for m in METRICS:
         small = small.withColumn(f"{m}_rank", F.rank().over(Window.partitionBy(*group_cols).orderBy(m)))
-    return ranked.where(F.col("_n") >= 5).unionByName(small)
+    fifths = add_fifths(counted.where(F.col("_n") >= 5), "customer_id", METRICS, group_cols, "_n")
+    scores = {"r_score": 6 - F.col("recency_fifth"), "f_score": F.col("frequency_fifth"), "m_score": F.col("monetary_fifth")}
+    return score(small, "small", group_cols).unionByName(fifths.select(
+        *group_cols, "customer_id", *METRICS, *[c.cast("int").alias(k) for k, c in scores.items()]))
 
 
 def quintile_scores(ranked: DataFrame) -> dict:
@@ -168,10 +171,8 @@ def segment_buyers(metrics: DataFrame, group_cols: list[str] = (), rule: str = "
     if rule == "auto" and not group_cols:
         rule = "quintile" if metrics.count() >= 5 else "small"
     if rule == "auto":
-        ranked = _small_group_ranks(ranked_metrics(metrics, group_cols, ties=False, materialised=True),
-                                    group_cols)
-    else:
-        ranked = ranked_metrics(metrics, group_cols, ties=rule != "quintile", materialised=True)
+        return assign_segments(_score_groups(metrics, group_cols))
+    ranked = ranked_metrics(metrics, group_cols, ties=rule != "quintile", materialised=True)
     return assign_segments(score(ranked, rule, group_cols))
 
 

@@ -7,8 +7,9 @@ from decimal import Decimal
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from shopfloor.operators.ranking import metric_positions
+from shopfloor.operators.ranking import add_fifths, metric_positions
 
 
 def _data(spark, n=3000, seed=7):
@@ -45,3 +46,18 @@ def test_positions_match_brute_force(spark, partitions, groups):
     pdf = df.toPandas()
     for metric in ("frequency", "monetary"):
         assert got[metric] == _expected(pdf, groups, metric)
+
+
+def test_fifths_match_brute_force_without_shuffling_the_rows(spark):
+    df = _data(spark).union(spark.createDataFrame([(2024, 5 - i, None if i == 1 else 2, Decimal(-i)) for i in range(5)], "year int, customer_id bigint, frequency bigint, monetary decimal(28,2)"))
+    df = df.join(df.groupBy("year").agg(F.count("*").alias("n")), "year").cache()
+    found = add_fifths(df, "customer_id", ["frequency", "monetary"], ["year"], "n")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange rangepartitioning" not in plan and "SortMergeJoin" not in plan.split("InMemoryRelation")[0]
+    rows = found.collect()
+    assert len(rows) == 3005
+    for metric in ("frequency", "monetary"):
+        for year in (2022, 2023, 2024):
+            own = sorted((r for r in rows if r.year == year), key=lambda r: (r[metric] is not None, r[metric] or 0, r.customer_id))
+            n = len(own)
+            assert [r[f"{metric}_fifth"] for r in own] == [max(1, -(-5 * k // (n - 1))) for k in range(n)]
