@@ -52,3 +52,8 @@ def test_date_range_and_columns_reach_the_scan(spark, tiny):
     assert "EqualTo(category,Kitchen)" in plan
     scans = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert scans and not any("description" in s or "created_at" in s for s in scans)
+
+
+def test_sales_detail_neither_sends_all_customers_to_each_task_nor_sorts_sales(spark, tiny):
+    plan = _plan(dashboard.sales_detail(spark, tiny))
+    assert plan.count("ShuffledHashJoin") == 2 and "Broadcast" not in plan and "Sort" not in plan
