@@ -8,7 +8,7 @@ import random
 import numpy as np
 
 from shopfloor.llm import repeated_text
-from shopfloor.llm.repeated_text import IndexFamily, content_runs, remove_repeats, window_blocks
+from shopfloor.llm.repeated_text import IndexFamily, _match_runs, content_runs, remove_repeats, window_blocks
 
 LENGTH = 80
 
@@ -65,6 +65,16 @@ def test_a_crowded_key_is_dealt_out(spark, monkeypatch):
     assert found == [(i, *w) for i, w in enumerate(expected(texts, LENGTH))]
 
 
+def test_windows_dealt_to_several_parts_make_few_spans():
+    import pyarrow as pa
+    prints = np.arange(0, 90, 3, dtype=np.uint64).tobytes()
+    places = np.arange(0, 90, 3, dtype=np.int32).tobytes()
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array([1, 2]), pa.array([10, 500]), pa.array([prints] * 2), pa.array([places] * 2)], names=["ref", "low", "prints", "starts"])
+    found = [tuple(r.values()) for b in _match_runs(LENGTH, pa.int64())([batch]) for r in b.to_pylist()]
+    assert found == [(1, 10, 10 + 87 + LENGTH), (2, 500, 500 + 87 + LENGTH)]
+
+
 def test_no_texts(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
 
