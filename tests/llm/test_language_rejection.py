@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,3 +58,10 @@ def test_rare_languages_are_learned(spark, docs):
     rare = spark.createDataFrame([(-i, "fi", " ".join(rng.choices(WORDS["fi"], k=80))) for i in range(1, 21)], "doc_id bigint, lang string, text string")
     model = language_id.train(docs.unionByName(rare), sample_rows=400)
     assert "fi" in model.languages and language_id.identify(rare, model).where("lang_pred <> 'fi'").isEmpty()
+
+
+def test_subwords_of_few_texts_are_held_at_once():
+    texts = pa.array([None, "", *(f"word{i} " * 1000 for i in range(300)), ""])
+    parts = list(language_id._subwords(texts))
+    assert max(len(buckets) for buckets, _ in parts) < 3 * language_id.PART_BYTES
+    assert [n for _, first in parts for n in np.diff(first)] == [0, 0, *(2 * len(texts[i].as_py()) + 1000 for i in range(2, 302)), 0]
